@@ -45,9 +45,16 @@ def year_prefix(date_text: Column) -> Column:
     return F.substring(date_text, 1, 4)
 
 
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+
+
 def parse_event_time(date_text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` -> timestamp; null for any other form or an invalid date."""
-    return F.try_to_timestamp(date_text, F.lit(EVENT_TIME_FORMAT))
+    """``yyyy-MM-dd HH:mm:ss`` -> timestamp; null for any other form or an invalid date.
+
+    The text must have exactly that shape (two-digit fields, no surrounding
+    space) and be a real calendar date and time.
+    """
+    return F.when(date_text.rlike(EVENT_TIME_SHAPE), F.try_to_timestamp(date_text, F.lit(EVENT_TIME_FORMAT)))
 
 
 def year_month(ts: Column) -> Column:

@@ -178,3 +178,101 @@ def review_year_month(spark: SparkSession, root: str) -> DataFrame:
 def text_clean(spark: SparkSession, root: str) -> DataFrame:
     """Review text without markup or links, with normalised white space."""
     return table(spark, root, "review").select("review_id", clean_text(F.col("text")).alias("clean_text"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+_US = ", ".join(f"'{s}'" for s in US_STATES)
+_CA = ", ".join(f"'{s}'" for s in CANADA_CODES)
+
+# The kept-city index of the US split: each business id's least kept city name.
+US_CITY_INDEX_SQL = f"""
+WITH pairs AS (
+    SELECT DISTINCT coalesce(city, 'Unknown') AS city, business_id FROM business WHERE state IN ({_US})
+), kept AS (
+    SELECT city FROM pairs GROUP BY city HAVING count(*) >= {US_MIN_BUSINESSES}
+)
+SELECT business_id, min(city) AS city FROM pairs WHERE city IN (SELECT city FROM kept) GROUP BY business_id
+"""
+
+US_BUSINESSES_SQL = f"SELECT business_id, city, state FROM business WHERE state IN ({_US})"
+CANADIAN_BUSINESSES_SQL = f"SELECT business_id, city, state FROM business WHERE state IN ({_CA})"
+ALLOWED_CITY_BUSINESSES_SQL = (
+    "SELECT business_id, city FROM business WHERE city IN ("
+    + ", ".join(f"'{c}'" for c in ALLOW_LIST_DEFAULT) + ")"
+)
+CITY_NAMES_SQL = "SELECT business_id, coalesce(city, 'Unknown') AS city_name FROM business"
+CITY_ADMISSION_SQL = f"""
+SELECT city, first_state, coalesce(first_state IN ({_US}), false) AS admitted
+FROM (
+    SELECT coalesce(city, 'Unknown') AS city, first(state ORDER BY business_id) AS first_state
+    FROM business GROUP BY 1
+)
+"""
+CITY_BUSINESS_PAIRS_SQL = "SELECT DISTINCT coalesce(city, 'Unknown') AS city, business_id FROM business"
+LARGE_US_CITIES_SQL = f"""
+SELECT coalesce(city, 'Unknown') AS city, count(DISTINCT business_id) AS businesses
+FROM business WHERE state IN ({_US}) GROUP BY 1 HAVING count(DISTINCT business_id) >= {US_MIN_BUSINESSES}
+"""
+TOP_CANADIAN_CITIES_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, city, businesses FROM (
+    SELECT row_number() OVER (ORDER BY businesses DESC, city) AS rank, city, businesses
+    FROM (SELECT coalesce(city, 'Unknown') AS city, count(DISTINCT business_id) AS businesses
+          FROM business WHERE state IN ({_CA}) GROUP BY 1)
+) WHERE rank <= 10
+"""
+ROUTED_REVIEWS_SQL = f"""
+SELECT r.review_id, r.business_id, i.city
+FROM review r JOIN ({US_CITY_INDEX_SQL}) i USING (business_id)
+"""
+CITY_REVIEWERS_SQL = f"""
+SELECT DISTINCT i.city, r.user_id
+FROM review r JOIN ({US_CITY_INDEX_SQL}) i USING (business_id) WHERE r.user_id IS NOT NULL
+"""
+REVIEWERS_PER_CITY_SQL = f"""
+SELECT u.user_id, c.city FROM reviewer u JOIN ({CITY_REVIEWERS_SQL}) c USING (user_id)
+"""
+REVIEWER_FOOTPRINT_SQL = f"""
+SELECT r.user_id, count(DISTINCT i.city) AS cities, count(*) AS reviews, min(i.city) AS first_city
+FROM review r JOIN ({US_CITY_INDEX_SQL}) i USING (business_id) WHERE r.user_id IS NOT NULL GROUP BY r.user_id
+"""
+CITY_YEAR_REVIEWS_SQL = f"""
+SELECT i.city, substr(r.date, 1, 4) AS year, count(*) AS reviews
+FROM review r JOIN ({US_CITY_INDEX_SQL}) i USING (business_id) GROUP BY 1, 2
+"""
+_ROUTED_COUNTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS entity, count(*) AS rows_read, count(i.city) AS rows_routed,
+               count(i.city) AS rows_written, count(DISTINCT i.city) AS cities
+        FROM {name} e LEFT JOIN ({US_CITY_INDEX_SQL}) i USING (business_id)"""
+    for name in ("business", "review", "tip", "checkin", "photo")
+)
+ROUTING_COUNTS_SQL = f"""
+WITH counts AS (
+    {_ROUTED_COUNTS}
+    UNION ALL
+    SELECT 'user', (SELECT count(*) FROM reviewer),
+           (SELECT count(*) FROM reviewer WHERE user_id IN (SELECT user_id FROM ({CITY_REVIEWERS_SQL}))),
+           (SELECT count(*) FROM ({REVIEWERS_PER_CITY_SQL})),
+           (SELECT count(DISTINCT city) FROM ({REVIEWERS_PER_CITY_SQL}))
+)
+SELECT entity, rows_read, rows_routed, rows_read - rows_routed AS rows_dropped, rows_written, cities FROM counts
+"""
+CITY_FOLDER_NAMES_SQL = r"""
+SELECT city, replace(replace(city, '/', '_'), '\', '_') AS name_slash, replace(city, '/', '_') AS name_fwd,
+       replace(replace(city, ',', ''), ' ', '_') AS name_words
+FROM (SELECT DISTINCT city FROM business WHERE city IS NOT NULL)
+"""
+REVIEW_YEARS_SQL = "SELECT review_id, substr(date, 1, 4) AS year FROM review"
+_EVENT_TIME = (
+    r"CASE WHEN regexp_full_match(date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') "
+    r"THEN try_strptime(date, '%Y-%m-%d %H:%M:%S') END"
+)
+REVIEW_TIMES_SQL = f"SELECT review_id, date, {_EVENT_TIME} AS ts FROM review"
+REVIEW_MONTHS_SQL = f"SELECT review_id, strftime({_EVENT_TIME}, '%Y-%m') AS year_month FROM review"
+_WS = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+_NWS = r"[^\t-\r\x1c-\x20\x85\p{Z}]"
+CLEAN_REVIEW_TEXT_SQL = rf"""
+SELECT review_id, trim(regexp_replace(regexp_replace(regexp_replace(text, '<[^>]+>', ' ', 'g'),
+       'http{_NWS}+|www\.{_NWS}+', ' ', 'g'), '{_WS}+', ' ', 'g')) AS clean_text
+FROM review
+"""

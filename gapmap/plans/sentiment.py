@@ -90,3 +90,10 @@ def venue_vs_stay_monthly(spark: SparkSession, root: str) -> DataFrame:
 def sliding_venue_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Venue sentiment over 30-day windows sliding by one day, whole history."""
     return ops.sliding_by_day(scored_reviews(spark, root), "ts", 30)
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+LISTED_STAY_REVIEWS_SQL = """
+SELECT s.id, s.date, s.comments AS text FROM stay_reviews s JOIN listings l ON s.listing_id = l.id
+"""

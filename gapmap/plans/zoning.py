@@ -255,3 +255,80 @@ def boosted_importance(spark: SparkSession, root: str) -> DataFrame:
 def zone_count_elbow(spark: SparkSession, root: str) -> DataFrame:
     """k-means cost for k = 10, 15, ..., 105 over the city's points."""
     return models.elbow_curve(spark, city_points(spark, root))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) -----------------------
+
+GRID_CENTRES_SQL = """
+SELECT CAST(5 * i + j AS INTEGER) AS zone_id, 36.02::DOUBLE + 0.04::DOUBLE * i AS center_lat,
+       -86.98::DOUBLE + 0.08::DOUBLE * j AS center_lon
+FROM range(7) t(i), range(5) s(j)
+"""
+PRICE_CLEAN_SQL = "TRY_CAST(trim(replace(replace(price, '$', ''), ',', '')) AS DOUBLE)"
+LISTING_PRICES_SQL = f"SELECT id, price, {PRICE_CLEAN_SQL} AS price_clean FROM listings"
+LISTING_REVENUE_SQL = f"""
+SELECT id, price_clean, reviews_per_month, price_clean * coalesce(reviews_per_month, 0) AS est_monthly_revenue
+FROM (SELECT *, {PRICE_CLEAN_SQL} AS price_clean FROM listings)
+"""
+LOCATED_LISTINGS_SQL = """
+SELECT id, latitude, longitude FROM listings
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+"""
+CHECKIN_COUNTS_SQL = """
+SELECT business_id,
+       CAST(CASE WHEN date IS NOT NULL THEN length(date) - length(replace(date, ',', '')) + 1 END AS INTEGER)
+           AS checkin_count
+FROM checkin
+"""
+BUSINESS_CHECKINS_SQL = f"""
+SELECT b.business_id, b.stars, b.review_count, coalesce(c.checkin_count, 0) AS checkin_count
+FROM business b LEFT JOIN ({CHECKIN_COUNTS_SQL}) c USING (business_id)
+"""
+CITY_POINTS_SQL = f"""
+SELECT 'business' AS source, business_id AS id, latitude, longitude FROM business
+WHERE city = '{DEFAULT_CITY}' AND latitude IS NOT NULL AND longitude IS NOT NULL
+      AND NOT isnan(latitude) AND NOT isnan(longitude)
+UNION ALL
+SELECT 'listing', CAST(id AS VARCHAR), latitude, longitude FROM ({LOCATED_LISTINGS_SQL})
+"""
+
+
+def _nearest_zone_sql(lat: str, lon: str) -> str:
+    return f"""(SELECT c.zone_id FROM ({GRID_CENTRES_SQL}) c
+                ORDER BY ({lat} - c.center_lat) * ({lat} - c.center_lat)
+                       + ({lon} - c.center_lon) * ({lon} - c.center_lon), c.zone_id LIMIT 1)"""
+
+
+GRID_ZONED_POINTS_SQL = f"""
+SELECT p.source, p.id, p.latitude, p.longitude, {_nearest_zone_sql('p.latitude', 'p.longitude')} AS zone_id
+FROM ({CITY_POINTS_SQL}) p
+"""
+GRID_ZONE_DEMAND_SQL = f"""
+SELECT zone_id, count(*) AS total_businesses, avg(stars) AS avg_biz_stars,
+       CAST(sum(review_count) AS BIGINT) AS total_biz_reviews, CAST(sum(checkin_count) AS BIGINT) AS total_checkins
+FROM (
+    SELECT b.stars, b.review_count, coalesce(c.checkin_count, 0) AS checkin_count,
+           {_nearest_zone_sql('b.latitude', 'b.longitude')} AS zone_id
+    FROM business b LEFT JOIN ({CHECKIN_COUNTS_SQL}) c USING (business_id)
+    WHERE b.city = '{DEFAULT_CITY}' AND b.latitude IS NOT NULL AND b.longitude IS NOT NULL
+          AND NOT isnan(b.latitude) AND NOT isnan(b.longitude)
+) GROUP BY zone_id
+"""
+GRID_ZONE_SUPPLY_SQL = f"""
+SELECT zone_id, count(DISTINCT id) AS airbnb_listing_count, avg(price_clean) AS avg_nightly_price,
+       avg(price_clean * coalesce(reviews_per_month, 0)) AS avg_actual_revenue
+FROM (
+    SELECT id, reviews_per_month, {PRICE_CLEAN_SQL} AS price_clean,
+           {_nearest_zone_sql('latitude', 'longitude')} AS zone_id
+    FROM listings
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+) GROUP BY zone_id
+"""
+GRID_ZONE_FEATURES_SQL = f"""
+SELECT d.zone_id, d.total_businesses, coalesce(d.avg_biz_stars, 0) AS avg_biz_stars,
+       coalesce(d.total_biz_reviews, 0) AS total_biz_reviews, coalesce(d.total_checkins, 0) AS total_checkins,
+       s.airbnb_listing_count, coalesce(s.avg_nightly_price, 0) AS avg_nightly_price,
+       coalesce(s.avg_actual_revenue, 0) AS avg_actual_revenue, c.center_lat, c.center_lon
+FROM ({GRID_ZONE_DEMAND_SQL}) d JOIN ({GRID_ZONE_SUPPLY_SQL}) s USING (zone_id)
+     JOIN ({GRID_CENTRES_SQL}) c USING (zone_id)
+"""

@@ -67,10 +67,33 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
     return reader.json(path)
 
 
+def parse_declared(line, schema: StructType) -> list:
+    """Fields of a JSON-object line by exact key, each null unless its value has the declared type.
+
+    Numbers come from ``from_json`` (which rejects strings for numeric
+    fields); a string field keeps its value only when the JSON value is a
+    string, since ``from_json`` would turn a number or object into text.
+    """
+    parsed = F.from_json(line, schema, {"mode": "PERMISSIVE"})
+    variant = F.try_parse_json(line)
+    cols = []
+    for f in schema.fields:
+        if isinstance(f.dataType, StringType):
+            item = F.try_variant_get(variant, f"$.{f.name}", "variant")
+            value = F.when(F.schema_of_variant(item) == "STRING", F.try_variant_get(variant, f"$.{f.name}", "string"))
+        else:
+            value = F.when(variant.isNotNull(), parsed[f.name])
+        cols.append(value.alias(f.name))
+    return cols
+
+
 def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
-    """Venue reviews from JSON lines with ``REVIEW_SCHEMA``, field by exact key."""
-    values = spark.read.text(path).select(F.from_json("value", REVIEW_SCHEMA, {"mode": "PERMISSIVE"}).alias("r"))
-    return values.select(*[F.col("r")[f.name].alias(f.name) for f in REVIEW_SCHEMA.fields])
+    """Venue reviews from JSON lines with ``REVIEW_SCHEMA``: one row per line, fields by exact key.
+
+    An absent key or a value of the wrong type is null, extra keys are
+    ignored, and a line that is not a JSON object gives a row of nulls.
+    """
+    return spark.read.text(path).select(*parse_declared(F.col("value"), REVIEW_SCHEMA))
 
 
 def entity_files(spark: SparkSession, root: str, entities=VENUE_ENTITIES) -> DataFrame:

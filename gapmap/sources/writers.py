@@ -1,7 +1,10 @@
-"""Sinks: partitioned Parquet, per-city JSON lines and single-file CSV snapshots.
+"""Sinks: partitioned Parquet, per-folder JSON lines and single-file CSV snapshots.
 
 Row counts come from the writes themselves: ``DataFrame.observe`` collects
 them while the write job runs, so no second pass over the data is needed.
+Partitioned writes first rebalance rows on the partition columns, so each task
+writes few folders while adaptive execution splits a hot value (one city, year
+or state may hold a third of the rows) over several tasks.
 """
 
 from __future__ import annotations
@@ -9,55 +12,83 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Above this many values, per-value counts are read back from the written files instead of observed.
+MAX_OBSERVED_VALUES = 500
 
-def _observed(df: DataFrame, metrics: dict) -> tuple[DataFrame, Observation]:
+
+def _observed(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
     obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
     return df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()]), obs
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Overwrite ``path`` with ``df`` as Parquet, partitioned by ``partition_by``; return rows written.
+def _metrics(count_col: str | None, values: Sequence[str] | None) -> dict[str, Column]:
+    metrics = {"__rows": F.count(F.lit(1))}
+    if count_col is not None and values is not None and len(values) <= MAX_OBSERVED_VALUES:
+        metrics.update({f"v{i}": F.count_if(F.col(count_col) == F.lit(v)) for i, v in enumerate(values)})
+    return metrics
+
+
+def _per_value(obs: Observation, values: Sequence[str] | None) -> dict[str, int] | None:
+    got = obs.get
+    if values is None or len(values) > MAX_OBSERVED_VALUES:
+        return None
+    return {v: int(got[f"v{i}"]) for i, v in enumerate(values)}
+
 
-    Rows are rebalanced on the partition columns first, so each task writes
-    few partition folders while adaptive execution splits a hot value (one
-    year or state may hold a third of the rows) over several tasks.
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                  count_col: str | None = None, values: Sequence[str] | None = None) -> tuple[int, dict | None]:
+    """Overwrite ``path`` with ``df`` as Parquet partitioned by ``partition_by``.
+
+    Returns the rows written and, for a bounded list of ``values`` of
+    ``count_col``, the rows written for each value.
     """
-    observed, obs = _observed(df, {"rows": F.count(F.lit(1))})
-    writer_input = observed.hint("rebalance", *partition_by) if partition_by else observed
-    writer = writer_input.write.mode("overwrite")
+    observed, obs = _observed(df, _metrics(count_col, values))
+    data = observed.hint("rebalance", *partition_by) if partition_by else observed
+    writer = data.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["rows"])
+    return int(obs.get["__rows"]), _per_value(obs, values)
+
+
+def json_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    """Each row as one JSON object holding ``columns`` (default all), nulls written as null."""
+    cols = list(columns) if columns is not None else df.columns
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def write_json_lines(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                     count_by: tuple[str, Sequence[str]] | None = None) -> dict:
-    """Overwrite ``path`` with one JSON object per row (nulls written as null).
+def write_lines(lines: DataFrame, path: str, folder_col: str | None = None,
+                values: Sequence[str] | None = None) -> tuple[int, dict | None]:
+    """Overwrite ``path`` with the ``value`` column as text lines, one folder per ``folder_col`` value.
 
-    ``count_by=(column, values)`` also counts the rows written for each of a
-    known, bounded set of values of ``column``.  Returns the observed counts:
-    ``{"rows": n, value: n, ...}``.
+    Folders are named by the true value (Spark escapes ``/`` and other special
+    characters), so values that would sanitise alike stay apart.
     """
-    value_cols = [c for c in df.columns if c not in partition_by]
-    lines = df.select(
-        *partition_by,
-        F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"}).alias("value"),
-    )
-    metrics = {"rows": F.count(F.lit(1))}
-    if count_by is not None:
-        col, values = count_by
-        metrics.update({str(v): F.count_if(F.col(col) == F.lit(v)) for v in values})
-    observed, obs = _observed(lines, metrics)
-    writer_input = observed.hint("rebalance", *partition_by) if partition_by else observed
-    writer = writer_input.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    observed, obs = _observed(lines, _metrics(folder_col, values))
+    data = observed.hint("rebalance", folder_col) if folder_col else observed
+    writer = data.write.mode("overwrite")
+    if folder_col:
+        writer = writer.partitionBy(folder_col)
     writer.text(path)
-    return {k: int(v) for k, v in obs.get.items()}
+    return int(obs.get["__rows"]), _per_value(obs, values)
+
+
+def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) -> DataFrame:
+    """Rows per partition value of a written dataset, values read back as text.
+
+    For Parquet only the file footers are read (a count needs no column).
+    """
+    reader = spark.read.option("basePath", path)
+    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        data = reader.format(fmt).load(path)
+        return data.groupBy(F.col(part_col).cast("string").alias("part")).agg(F.count("*").alias("rows")).cache()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
