@@ -41,6 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer_schema: bool = F
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
     )
     if schema is not None:
         reader = reader.schema(schema)
@@ -96,6 +98,19 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(*parse_declared(F.col("value"), REVIEW_SCHEMA))
 
 
+def read_folders_text(spark: SparkSession, path: str, folder_col: str) -> DataFrame:
+    """Text lines written one folder per ``folder_col`` value, with that value as a string column."""
+    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        lines = spark.read.option("basePath", path).text(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+    if folder_col not in lines.columns:
+        lines = lines.withColumn(folder_col, F.lit(None).cast("string"))
+    return lines.select("value", F.col(folder_col).cast("string").alias(folder_col))
+
+
 def entity_files(spark: SparkSession, root: str, entities=VENUE_ENTITIES) -> DataFrame:
     """Every ``*<entity>.json`` file under ``root`` at any depth, with its non-empty line count.
 

@@ -31,11 +31,18 @@ def _metrics(count_col: str | None, values: Sequence[str] | None) -> dict[str, C
     return metrics
 
 
-def _per_value(obs: Observation, values: Sequence[str] | None) -> dict[str, int] | None:
-    got = obs.get
+def _observed_rows(obs: Observation) -> dict:
+    """The observed metrics, or an empty dict when the optimiser removed the observed plan (empty input)."""
+    try:
+        return dict(obs.get)
+    except Exception:
+        return {}
+
+
+def _per_value(got: dict, values: Sequence[str] | None) -> dict[str, int] | None:
     if values is None or len(values) > MAX_OBSERVED_VALUES:
         return None
-    return {v: int(got[f"v{i}"]) for i, v in enumerate(values)}
+    return {v: int(got.get(f"v{i}", 0)) for i, v in enumerate(values)}
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -51,7 +58,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return int(obs.get["__rows"]), _per_value(obs, values)
+    got = _observed_rows(obs)
+    return int(got.get("__rows", 0)), _per_value(got, values)
 
 
 def json_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -73,7 +81,8 @@ def write_lines(lines: DataFrame, path: str, folder_col: str | None = None,
     if folder_col:
         writer = writer.partitionBy(folder_col)
     writer.text(path)
-    return int(obs.get["__rows"]), _per_value(obs, values)
+    got = _observed_rows(obs)
+    return int(got.get("__rows", 0)), _per_value(got, values)
 
 
 def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) -> DataFrame:
@@ -106,5 +115,7 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )

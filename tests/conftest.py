@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from collections import Counter
-from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
-TABLES = [
-    "business", "review", "checkin", "reviewer", "tip", "photo", "listings", "stay_reviews",
-    "review_feed", "link_pages",
-]
+from support import DATA_DIR
 
 
 @pytest.fixture(scope="session")
@@ -49,43 +39,3 @@ def sf0001() -> str:
     return str(DATA_DIR / "sf0.001")
 
 
-def odd_root() -> str | None:
-    odd = DATA_DIR.parent / "odd" if not (DATA_DIR / "odd").exists() else DATA_DIR / "odd"
-    return str(odd) if odd.exists() else None
-
-
-def duck_rows(root: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = Path(root) / f"{name}.parquet"
-        if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6) + 0.0
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value.isoformat()
-    if isinstance(value, (bytes, bytearray)):
-        return bytes(value)
-    return value
-
-
-def as_multiset(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
-
-
-def assert_same_rows(spark_df, expected_rows, columns=None):
-    got = [tuple(r) for r in spark_df.collect()]
-    if columns is not None:
-        assert list(spark_df.columns) == list(columns)
-    g, e = as_multiset(got), as_multiset(expected_rows)
-    missing, extra = e - g, g - e
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
