@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gapmap.functions.labels import sentiment_gap, tourism_status
 from gapmap.functions.sentiment import add_sentiment
 from gapmap.functions.values import year_month
-from gapmap.session import broadcast_if_small
+from gapmap.session import broadcast_if_small, spread
 
 BASELINE_SCHEMA = "year_month string, airbnb_avg_sentiment double, airbnb_review_count bigint"
 SECONDS_PER_DAY = 86_400
@@ -59,7 +59,7 @@ def stay_baseline(stay_reviews: DataFrame, listings: DataFrame, fraction: float
     """
     sampled = sample_rows(ensure_column(stay_reviews, "comments", ""), fraction, seed)
     joined = reviews_of_listings(sampled, listings)
-    scored = add_sentiment(joined, "text")
+    scored = add_sentiment(spread(joined), "text")
     return monthly_sentiment(scored, "date", "airbnb_avg_sentiment", "airbnb_review_count")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gapmap.functions.sentiment import add_sentiment
 from gapmap.functions.values import parse_event_time
 from gapmap.operators import sentiment as ops
-from gapmap.session import use_utc
+from gapmap.session import spread, use_utc
 from gapmap.sources.tables import table
 
 
@@ -21,19 +21,19 @@ def scored_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Venue reviews with a parsed event time ``ts`` and a ``sentiment`` score."""
     use_utc(spark)
     reviews = table(spark, root, "review").select("review_id", "text", parse_event_time(F.col("date")).alias("ts"))
-    return add_sentiment(reviews, "text")
+    return add_sentiment(spread(reviews), "text")
 
 
 def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
     """Compound score of every venue review and every lodging review, by source and id."""
     venue = add_sentiment(
-        table(spark, root, "review").select(F.lit("review").alias("source"), F.col("review_id").alias("id"), "text"),
+        spread(table(spark, root, "review").select(F.lit("review").alias("source"), F.col("review_id").alias("id"), "text")),
         "text",
     )
     stay = ops.ensure_column(table(spark, root, "stay_reviews"), "comments", "")
     stay = add_sentiment(
-        stay.select(F.lit("stay_review").alias("source"), F.col("id").cast("string").alias("id"),
-                    F.col("comments").alias("text")),
+        spread(stay.select(F.lit("stay_review").alias("source"), F.col("id").cast("string").alias("id"),
+                           F.col("comments").alias("text"))),
         "text",
     )
     return venue.unionByName(stay).select("source", "id", "sentiment")
