@@ -33,27 +33,52 @@ def duck_rows(root: str, sql: str) -> list[tuple]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return round(value, 6) + 0.0
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
+    if isinstance(value, float) and math.isnan(value):
+        return "nan"
     return value
 
 
+def _split(row):
+    """(exact part, float part) of a normalised row."""
+    exact = tuple("<f>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
 def as_multiset(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in rows)
+    """Rows as a multiset, floats rounded to 6 places (for equality of whole results)."""
+    return Counter(tuple(round(v, 6) + 0.0 if isinstance(v, float) else v for v in map(_norm, row)) for row in rows)
+
+
+def same_rows(got, expected, rel: float = 1e-9, abs_tol: float = 1e-9) -> tuple[list, list]:
+    """Rows missing from ``got`` and extra in it, matching floats within a tolerance."""
+    groups: dict = {}
+    for row in expected:
+        exact, floats = _split(tuple(map(_norm, row)))
+        groups.setdefault(exact, []).append(floats)
+    extra = []
+    for row in got:
+        exact, floats = _split(tuple(map(_norm, row)))
+        candidates = groups.get(exact, [])
+        for i, cand in enumerate(candidates):
+            if all(math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol) for a, b in zip(floats, cand)):
+                candidates.pop(i)
+                break
+        else:
+            extra.append(row)
+    missing = [(k, v) for k, vs in groups.items() for v in vs]
+    return missing, extra
 
 
 def assert_same_rows(spark_df, expected_rows, columns=None):
-    got = [tuple(r) for r in spark_df.collect()]
+    got = [tuple(r) for r in spark_df.collect()] if hasattr(spark_df, "collect") else list(spark_df)
     if columns is not None:
         assert list(spark_df.columns) == list(columns)
-    g, e = as_multiset(got), as_multiset(expected_rows)
-    missing, extra = e - g, g - e
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    missing, extra = same_rows(got, expected_rows)
+    assert not missing and not extra, f"missing {missing[:5]} extra {extra[:5]}"
