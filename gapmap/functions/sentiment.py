@@ -107,6 +107,36 @@ def _map_literal(entries: Mapping[str, float]) -> Column:
     )
 
 
+ENTRIES_PER_BUCKET = 16
+HASHED_LOOKUP_FROM = 256
+
+
+def hashed_lookup(spark: SparkSession, entries: Mapping[str, float]):
+    """A ``word -> value`` lookup as Spark expressions: an array of small maps indexed by word hash.
+
+    A map literal is searched key by key, so a large lexicon (the published one
+    has about 7,500 words) would cost a full scan per token.  Splitting the
+    entries into buckets by ``xxhash64`` (the bucket of each entry is computed
+    by Spark, so it matches at run time) leaves about ``ENTRIES_PER_BUCKET``
+    keys to compare per lookup.  Below ``HASHED_LOOKUP_FROM`` entries a plain
+    map literal is faster than hashing each word.
+    """
+    keys = sorted(entries)
+    buckets = max(1, len(keys) // ENTRIES_PER_BUCKET) if len(keys) >= HASHED_LOOKUP_FROM else 1
+    if buckets == 1:
+        table = _map_literal(entries)
+        return lambda word: F.element_at(table, word)
+    assigned = spark.createDataFrame([(k,) for k in keys], "k string").select(
+        "k", F.pmod(F.xxhash64("k"), F.lit(buckets)).cast("int").alias("b")
+    ).collect()
+    grouped: dict[int, dict[str, float]] = {b: {} for b in range(buckets)}
+    for row in assigned:
+        grouped[row.b][row.k] = entries[row.k]
+    tables = F.array(*[_map_literal(grouped[b]) if grouped[b] else F.create_map().cast("map<string,double>")
+                       for b in range(buckets)])
+    return lambda word: F.element_at(F.get(tables, F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")), word)
+
+
 def _is_upper(word: Column) -> Column:
     """Python's ``str.isupper``: some cased character and no lower-case one."""
     return (word == F.upper(word)) & (word != F.lower(word))
@@ -128,8 +158,9 @@ def add_sentiment(
     With ``clean`` the text is first normalised by ``clean_text``.  Null, empty
     or unscorable text scores 0.0.  Works on batch and streaming frames.
     """
-    lex = _map_literal(lexicon if lexicon is not None else DEFAULT_LEXICON)
-    boost = _map_literal(BOOSTERS)
+    spark = df.sparkSession
+    lex = hashed_lookup(spark, lexicon if lexicon is not None else DEFAULT_LEXICON)
+    boost = hashed_lookup(spark, BOOSTERS)
     negations = F.array(*[F.lit(w) for w in NEGATIONS])
 
     text_tmp, items_tmp, flags_tmp, vals_tmp = (f"__sent_{n}" for n in ("text", "items", "flags", "vals"))
@@ -143,8 +174,8 @@ def add_sentiment(
         low = F.lower(word)
         return F.struct(
             low.alias("l"),
-            F.element_at(lex, low).alias("v"),
-            F.element_at(boost, low).alias("b"),
+            lex(low).alias("v"),
+            boost(low).alias("b"),
             _is_upper(word).alias("u"),
         )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gapmap.functions.sentiment import add_sentiment
+from gapmap.functions.sentiment import DEFAULT_LEXICON, add_sentiment
 from gapmap.functions.text import clean_text
 from plain_sentiment import clean, compound
 from support import odd_root
@@ -96,3 +96,12 @@ def test_null_text_counts_in_the_mean(spark):
     )
     row = monthly_sentiment(scored, "d", "avg", "n").first()
     assert (row.year_month, row.avg, row.n) == ("2020-01", pytest.approx(0.4), 2)
+
+
+def test_hashed_lookup_gives_the_same_scores(spark, sf001):
+    big = dict(DEFAULT_LEXICON)
+    big.update({f"zzfiller{i}": 1.0 for i in range(600)})
+    df = spark.read.parquet(f"{sf001}/review.parquet").select("review_id", "text")
+    a = add_sentiment(df, "text", lexicon=big).select("review_id", F.col("sentiment").alias("a"))
+    b = add_sentiment(df, "text").select("review_id", F.col("sentiment").alias("b"))
+    assert a.join(b, "review_id").where("a != b").count() == 0
