@@ -28,9 +28,10 @@ def table_feed(spark: SparkSession, root: str) -> DataFrame:
     return read_feed_stream(spark, root, options={"pathGlobFilter": FEED_TABLE})
 
 
-def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete") -> DataFrame:
+def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete",
+              spread_over: int | None = None) -> DataFrame:
     """Run the pulse over a feed stream into ``work``; return the final rows."""
-    result = pulse(sliding_sentiment(decode_feed(feed)), baseline)
+    result = pulse(sliding_sentiment(decode_feed(feed), spread_over=spread_over), baseline)
     run_to_table(result, f"{work}/table", f"{work}/checkpoint", mode=mode, snapshot_dir=f"{work}/snapshot")
     return current_rows(spark, f"{work}/table", mode)
 
@@ -39,14 +40,15 @@ def sentiment_pulse_stream(spark: SparkSession, root: str) -> DataFrame:
     """Windowed venue sentiment against the lodging baseline, streamed from the feed table."""
     use_utc(spark)
     baseline = stay_monthly_baseline(spark, root)
-    return run_pulse(spark, table_feed(spark, root), baseline, run_dir(spark, "pulse"))
+    cores = spark.sparkContext.defaultParallelism
+    return run_pulse(spark, table_feed(spark, root), baseline, run_dir(spark, "pulse"), spread_over=cores)
 
 
 def sliding_feed_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
     """Sliding 30-day feed sentiment kept in complete mode, late messages included."""
     use_utc(spark)
     work = run_dir(spark, "feed_windows")
-    windows = sliding_sentiment(decode_feed(table_feed(spark, root)))
+    windows = sliding_sentiment(decode_feed(table_feed(spark, root)), spread_over=spark.sparkContext.defaultParallelism)
     run_to_table(windows, f"{work}/table", f"{work}/checkpoint", mode="complete")
     return current_rows(spark, f"{work}/table", "complete")
 

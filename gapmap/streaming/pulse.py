@@ -33,12 +33,18 @@ PULSE_COLUMNS = [
 
 
 def sliding_sentiment(decoded: DataFrame, size: str = "30 days", slide: str = "1 day",
-                      watermark: str = "2 hours") -> DataFrame:
+                      watermark: str = "2 hours", spread_over: int | None = None) -> DataFrame:
     """Windows ``[s, s + size)`` every ``slide`` with ``review_count`` and ``avg_sentiment``.
 
     Messages without an event time drop out; missing text scores 0 and counts.
+    ``spread_over`` round-robins each micro-batch over that many tasks before
+    scoring, for sources with fewer partitions than cores (one file, a topic
+    with few partitions); leave it unset when the source is already wide.
     """
-    scored = add_sentiment(decoded.where(F.col("event_time").isNotNull()), "text")
+    timed = decoded.where(F.col("event_time").isNotNull())
+    if spread_over:
+        timed = timed.repartition(spread_over)
+    scored = add_sentiment(timed, "text")
     windowed = (
         scored.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", size, slide))
