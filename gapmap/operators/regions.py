@@ -28,15 +28,18 @@ def in_region(state: Column, codes: Sequence[str]) -> Column:
 
 
 def filter_region(df: DataFrame, codes: Sequence[str] | None = None, state_col: str = "state") -> DataFrame:
-    """Keep rows whose state is one of ``codes``; ``None`` keeps everything."""
-    return df if codes is None else df.where(in_region(F.col(state_col), codes))
+    """Keep rows whose state is one of ``codes``; ``None`` keeps everything.
+
+    A plain ``IN`` (a null state is not kept) pushes down into the Parquet scan.
+    """
+    return df if codes is None else df.where(F.col(state_col).isin(*codes))
 
 
 def filter_cities(df: DataFrame, cities: Sequence[str] | None = None, city_col: str = "city") -> DataFrame:
     """Exact-match city allow-list; an empty or missing list keeps every row."""
     if not cities:
         return df
-    return df.where(F.coalesce(F.col(city_col).isin(*cities), F.lit(False)))
+    return df.where(F.col(city_col).isin(*cities))
 
 
 def city_name(city: Column) -> Column:

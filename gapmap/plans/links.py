@@ -14,6 +14,6 @@ from gapmap.sources.tables import table
 def lodging_link_catalogue(spark: SparkSession, root: str, existing: Sequence[str] = ()) -> DataFrame:
     """Write the catalogue ``(city, position, url)`` of every kept link; return the targets not yet present."""
     links = dataset_links(table(spark, root, "link_pages")).cache()
-    links.select("city", "position", "url").write.mode("overwrite").parquet(f"{run_dir(spark, 'link_catalogue')}/catalogue")
+    links.select("city", "position", "url").write.parquet(f"{run_dir(spark, 'link_catalogue')}/catalogue")
     targets = download_targets(links, existing_targets(spark, existing))
     return targets

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gapmap.session import replace_mode
+
 # Above this many values, per-value counts are read back from the written files instead of observed.
 MAX_OBSERVED_VALUES = 500
 
@@ -47,14 +49,14 @@ def _per_value(got: dict, values: Sequence[str] | None) -> dict[str, int] | None
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   count_col: str | None = None, values: Sequence[str] | None = None) -> tuple[int, dict | None]:
-    """Overwrite ``path`` with ``df`` as Parquet partitioned by ``partition_by``.
+    """Write ``df`` to a new ``path`` as Parquet partitioned by ``partition_by``.
 
     Returns the rows written and, for a bounded list of ``values`` of
     ``count_col``, the rows written for each value.
     """
     observed, obs = _observed(df, _metrics(count_col, values))
     data = observed.hint("rebalance", *partition_by) if partition_by else observed
-    writer = data.write.mode("overwrite")
+    writer = data.write.mode(replace_mode(df.sparkSession, path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -70,14 +72,14 @@ def json_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
 
 def write_lines(lines: DataFrame, path: str, folder_col: str | None = None,
                 values: Sequence[str] | None = None) -> tuple[int, dict | None]:
-    """Overwrite ``path`` with the ``value`` column as text lines, one folder per ``folder_col`` value.
+    """Write the ``value`` column to a new ``path`` as text lines, one folder per ``folder_col`` value.
 
     Folders are named by the true value (Spark escapes ``/`` and other special
     characters), so values that would sanitise alike stay apart.
     """
     observed, obs = _observed(lines, _metrics(folder_col, values))
     data = observed.hint("rebalance", folder_col) if folder_col else observed
-    writer = data.write.mode("overwrite")
+    writer = data.write.mode(replace_mode(lines.sparkSession, path))
     if folder_col:
         writer = writer.partitionBy(folder_col)
     writer.text(path)
@@ -105,11 +107,12 @@ def write_csv_snapshot(df: DataFrame, path: str) -> None:
 
     Fields with commas, quotes or line breaks are quoted with doubled quotes;
     null is an empty field.  Only for small results: one task writes the file.
-    Overwriting is not atomic, so a reader may briefly see no file.
+    Replacing is not atomic, so a reader may briefly see no file.  Only a
+    snapshot written earlier by this run is replaced.
     """
     (
         df.coalesce(1)
-        .write.mode("overwrite")
+        .write.mode(replace_mode(df.sparkSession, path))
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')

@@ -77,12 +77,14 @@ def pulse(windows: DataFrame, baseline: DataFrame) -> DataFrame:
 def current_rows(spark: SparkSession, table_dir: str, mode: str, key: str = "window_start") -> DataFrame:
     """The result as of the last committed batch.
 
-    Complete mode rewrites the whole table each batch.  Update and append
-    modes keep one folder per batch; the newest row of each key wins.
+    Every batch has its own folder.  In complete mode a batch holds the whole
+    result, so the newest batch is the answer; in update and append modes the
+    newest row of each key wins.
     """
     rows = spark.read.parquet(table_dir)
     if mode == "complete":
-        return rows
+        newest_batch = rows.agg(F.max("batch_id")).first()[0]
+        return rows.where(F.col("batch_id") == F.lit(newest_batch)).drop("batch_id")
     newest = Window.partitionBy(key).orderBy(F.desc("batch_id"))
     return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch_id")
 
@@ -98,18 +100,18 @@ def run_to_table(
 ) -> None:
     """Run ``result`` until the available input is processed (or per ``trigger``).
 
-    Each micro-batch is written idempotently (a replayed batch overwrites its
-    own output), so restarts from the checkpoint neither lose nor double rows.
+    Each micro-batch goes to its own folder ``batch_id=<n>``; a batch replayed
+    after a failure rewrites only its own folder, so restarts from the
+    checkpoint neither lose nor double rows and earlier batches are never
+    touched.  The snapshot is a fresh folder per batch (``batch_id=<n>``) in
+    ``snapshot_dir``, so a reader always finds a complete file in the newest one.
     """
     spark = result.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if mode == "complete":
-            batch.write.mode("overwrite").parquet(table_dir)
-        else:
-            batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
         if snapshot_dir is not None:
-            write_csv_snapshot(current_rows(spark, table_dir, mode, key), snapshot_dir)
+            write_csv_snapshot(current_rows(spark, table_dir, mode, key), f"{snapshot_dir}/batch_id={batch_id}")
 
     query = (
         result.writeStream.outputMode(mode)

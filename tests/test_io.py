@@ -32,6 +32,13 @@ def test_csv_keeps_commas_line_breaks_and_quotes(spark):
     assert rows[0].comments == comment and rows[1].comments is None
 
 
+def test_existing_folder_is_never_replaced(spark):
+    folder = tempfile.mkdtemp(prefix="keep-")
+    with pytest.raises(FileExistsError):
+        writers.write_csv_snapshot(spark.range(1), folder)
+    assert os.listdir(folder) == []
+
+
 def test_snapshot_is_one_csv_file_and_reads_back(spark):
     folder = tempfile.mkdtemp(prefix="snap-")
     df = spark.createDataFrame([(1, "a, b", 1.25), (2, 'say "hi"\nbye', None)], "k int, s string, v double")
@@ -44,7 +51,7 @@ def test_snapshot_is_one_csv_file_and_reads_back(spark):
 
 
 def test_city_folders_keep_true_names_apart(spark):
-    folder = tempfile.mkdtemp(prefix="lines-")
+    folder = tempfile.mkdtemp(prefix="lines-") + "/out"
     df = spark.createDataFrame([("a/b", "x"), ("a_b", "y"), ("a_b", "z"), ("A B", "w")], "city string, v string")
     lines = df.select("city", writers.json_line(df, ["v"]).alias("value"))
     total, per = writers.write_lines(lines, folder, "city", ["a/b", "a_b", "A B"])
