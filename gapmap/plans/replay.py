@@ -34,9 +34,11 @@ def publish(messages: DataFrame, sink: str, format: str = "text", options: dict
     """Write the messages' values to ``sink`` in ``seq`` order.
 
     ``format="kafka"`` publishes to a topic through ``options``; a file
-    format writes range-partitioned files whose order is the ``seq`` order.
+    format writes one file per partition, and the partitions of
+    ``replay_messages`` are already in ``seq`` order (sorted within), so no
+    second global sort is needed.
     """
-    ordered = messages.orderBy("seq")
+    ordered = messages.sortWithinPartitions("seq")
     if format == "kafka":
         ordered.select("value").write.format("kafka").options(**(options or {})).save()
     else:

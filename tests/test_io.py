@@ -148,3 +148,14 @@ def test_dataset_links_and_targets(spark):
         ("Alpha_ON_Canada/a.csv.gz", "http://x/alpha/a.csv.gz"),
         ("Beta_TN_United_States/b.csv", "http://x/beta/b.csv"),
     ]
+
+
+def test_published_files_follow_seq_order(spark, sf001):
+    reviews = spark.read.parquet(f"{sf001}/review.parquet")
+    messages = replay.replay_messages(reviews)
+    sink = tempfile.mkdtemp(prefix="sink-") + "/messages"
+    replay.publish(messages, sink)
+    files = sorted(f for f in os.listdir(sink) if f.startswith("part-"))
+    values = [line.rstrip("\n") for f in files for line in open(os.path.join(sink, f), encoding="utf-8")]
+    by_seq = [r.value for r in messages.orderBy("seq").collect()]
+    assert values == by_seq
