@@ -23,9 +23,9 @@ from gapmap.streaming.pulse import current_rows, pulse, run_to_table, sliding_se
 FEED_TABLE = "review_feed.parquet"
 
 
-def table_feed(spark: SparkSession, root: str) -> DataFrame:
+def table_feed(spark: SparkSession, root: str, starting_offsets: str = "earliest") -> DataFrame:
     """The feed table under ``root`` as a stream (a file source standing in for the broker)."""
-    return read_feed_stream(spark, root, options={"pathGlobFilter": FEED_TABLE})
+    return read_feed_stream(spark, root, starting_offsets=starting_offsets, options={"pathGlobFilter": FEED_TABLE})
 
 
 def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete",
@@ -36,12 +36,13 @@ def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: s
     return current_rows(spark, f"{work}/table", mode)
 
 
-def sentiment_pulse_stream(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_pulse_stream(spark: SparkSession, root: str, starting_offsets: str = "earliest") -> DataFrame:
     """Windowed venue sentiment against the lodging baseline, streamed from the feed table."""
     use_utc(spark)
     baseline = stay_monthly_baseline(spark, root)
     cores = spark.sparkContext.defaultParallelism
-    return run_pulse(spark, table_feed(spark, root), baseline, run_dir(spark, "pulse"), spread_over=cores)
+    feed = table_feed(spark, root, starting_offsets)
+    return run_pulse(spark, feed, baseline, run_dir(spark, "pulse"), spread_over=cores)
 
 
 def sliding_feed_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapmap.functions.labels import sentiment_gap, tourism_status
 from gapmap.functions.sentiment import add_sentiment
 from gapmap.functions.values import parse_event_time
 from gapmap.operators import sentiment as ops
-from gapmap.session import spread, use_utc
+from gapmap.operators import zones
+from gapmap.session import broadcast_if_small, spread, use_utc
 from gapmap.sources.tables import table
 
 
@@ -92,6 +94,45 @@ def sliding_venue_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return ops.sliding_by_day(scored_reviews(spark, root), "ts", 30)
 
 
+def zone_sentiment_gap(spark: SparkSession, root: str, city: str = "Calder Springs",
+                       centres=None) -> DataFrame:
+    """Venue and lodging review sentiment per zone, their gap (lodging minus venue) and the tourism status.
+
+    Reviews are joined to the zoned businesses of ``city`` and lodging reviews
+    to the zoned listings before scoring, so only the texts of the zoned
+    places are scored.  Both zoned sides hold one row per place and are
+    broadcast when small, so a business or listing holding many reviews causes
+    no skew.  A zone with reviews on one side only keeps a row with nulls on
+    the other.
+    """
+    grid = centres if centres is not None else zones.grid_centres()
+    places = table(spark, root, "business").where(F.col("city") == city)
+    zoned_biz = zones.assign_zones(places, grid).select("business_id", "zone_id").distinct()
+    zoned_lst = zones.assign_zones(table(spark, root, "listings"), grid).select(
+        F.col("id").alias("listing_id"), "zone_id"
+    ).distinct()
+    venue = table(spark, root, "review").select("business_id", "text").join(
+        broadcast_if_small(zoned_biz), "business_id"
+    )
+    stay = ops.ensure_column(table(spark, root, "stay_reviews")).select(
+        "listing_id", F.col("comments").alias("text")
+    ).join(broadcast_if_small(zoned_lst), "listing_id")
+
+    def per_zone(rows: DataFrame, avg_name: str, count_name: str) -> DataFrame:
+        scored = add_sentiment(spread(rows), "text")
+        return scored.groupBy("zone_id").agg(F.avg("sentiment").alias(avg_name), F.count("*").alias(count_name))
+
+    joined = per_zone(venue, "venue_avg_sentiment", "venue_review_count").join(
+        per_zone(stay, "stay_avg_sentiment", "stay_review_count"), "zone_id", "full"
+    )
+    stay_avg, venue_avg = F.col("stay_avg_sentiment"), F.col("venue_avg_sentiment")
+    return joined.select(
+        "zone_id", "venue_avg_sentiment", "venue_review_count", "stay_avg_sentiment", "stay_review_count",
+        sentiment_gap(stay_avg, venue_avg).alias("sentiment_gap"),
+        tourism_status(stay_avg, venue_avg).alias("tourism_status"),
+    )
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 LISTED_STAY_REVIEWS_SQL = """

@@ -90,4 +90,6 @@ def read_feed_stream(
     if format == "kafka":
         opts.setdefault("startingOffsets", starting_offsets)
         return reader.options(**opts).load()
+    if starting_offsets != "earliest":
+        raise ValueError("a file feed always starts from its earliest file; use format='kafka' for other offsets")
     return reader.schema(FEED_SCHEMA).options(**opts).load(path)

@@ -105,3 +105,38 @@ def test_hashed_lookup_gives_the_same_scores(spark, sf001):
     a = add_sentiment(df, "text", lexicon=big).select("review_id", F.col("sentiment").alias("a"))
     b = add_sentiment(df, "text").select("review_id", F.col("sentiment").alias("b"))
     assert a.join(b, "review_id").where("a != b").count() == 0
+
+
+def test_zone_sentiment_gap_matches_brute_force(spark, sf001):
+    import pandas as pd
+
+    from gapmap.operators import zones
+    from gapmap.plans.sentiment import zone_sentiment_gap
+
+    got = {r.zone_id: r for r in zone_sentiment_gap(spark, sf001).collect()}
+    grid = zones.grid_centres()
+
+    def zone_of(lat, lon):
+        return min(grid, key=lambda c: ((lat - c[1]) ** 2 + (lon - c[2]) ** 2, c[0]))[0]
+
+    biz = pd.read_parquet(f"{sf001}/business.parquet")
+    biz = biz[(biz.city == "Calder Springs") & biz.latitude.notna() & biz.longitude.notna()].drop_duplicates("business_id")
+    biz_zone = {b: zone_of(a, o) for b, a, o in zip(biz.business_id, biz.latitude, biz.longitude)}
+    lst = pd.read_parquet(f"{sf001}/listings.parquet")
+    lst = lst[lst.latitude.notna() & lst.longitude.notna()].drop_duplicates("id")
+    lst_zone = {i: zone_of(a, o) for i, a, o in zip(lst.id, lst.latitude, lst.longitude)}
+    venue, stay = {}, {}
+    for b, t in zip(*pd.read_parquet(f"{sf001}/review.parquet")[["business_id", "text"]].T.values):
+        if b in biz_zone:
+            venue.setdefault(biz_zone[b], []).append(compound(clean(t)))
+    for i, t in zip(*pd.read_parquet(f"{sf001}/stay_reviews.parquet")[["listing_id", "comments"]].T.values):
+        if i in lst_zone:
+            stay.setdefault(lst_zone[i], []).append(compound(clean(t)))
+    assert set(got) == set(venue) | set(stay)
+    for z, row in got.items():
+        if z in venue:
+            assert row.venue_review_count == len(venue[z])
+            assert row.venue_avg_sentiment == pytest.approx(sum(venue[z]) / len(venue[z]), abs=1e-9)
+        if z in stay:
+            assert row.stay_review_count == len(stay[z])
+            assert row.stay_avg_sentiment == pytest.approx(sum(stay[z]) / len(stay[z]), abs=1e-9)
