@@ -25,12 +25,20 @@ def ensure_column(df: DataFrame, name: str = "comments", default: str = "") -> D
     return df if name in df.columns else df.withColumn(name, F.lit(default))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str | None = None) -> DataFrame:
     """Bernoulli sample: each row, each repeat separately, kept with probability ``fraction``.
 
-    Repeatable for the same input, seed and partitioning.
+    Repeatable for the same input, seed and partitioning.  With ``key`` the
+    decision is a hash threshold on that column instead, so the sample does
+    not depend on partitioning (rows equal in ``key`` are kept or dropped
+    together).
     """
-    return df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    if fraction >= 1.0:
+        return df
+    if key is None:
+        return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    unit = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    return df.where(unit < fraction)
 
 
 def reviews_of_listings(stay_reviews: DataFrame, listings: DataFrame) -> DataFrame:

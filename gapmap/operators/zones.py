@@ -122,6 +122,11 @@ def zone_supply(listings_zoned: DataFrame) -> DataFrame:
     )
 
 
+def fill_zero(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Null (and NaN) numbers become 0 in ``cols`` (default: every numeric column); strings are untouched."""
+    return df.na.fill(0, subset=list(cols)) if cols is not None else df.na.fill(0)
+
+
 FEATURE_COLUMNS = [
     "zone_id", "total_businesses", "avg_biz_stars", "total_biz_reviews", "total_checkins",
     "airbnb_listing_count", "avg_nightly_price", "avg_actual_revenue", "center_lat", "center_lon",
@@ -134,4 +139,4 @@ def zone_features(demand: DataFrame, supply: DataFrame, centres: DataFrame) -> D
     Both sides have at most one row per zone, so the joins are tiny.
     """
     joined = demand.join(supply, "zone_id", "inner").join(broadcast_if_small(centres), "zone_id", "inner")
-    return joined.na.fill(0).select(*FEATURE_COLUMNS)
+    return fill_zero(joined).select(*FEATURE_COLUMNS)

@@ -111,6 +111,22 @@ def read_folders_text(spark: SparkSession, path: str, folder_col: str) -> DataFr
     return lines.select("value", F.col(folder_col).cast("string").alias(folder_col))
 
 
+def read_entity(spark: SparkSession, root: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """All records of entity ``name`` from every ``*<name>.json`` file under ``root``, at any depth.
+
+    Every matching file is read, not only the first; with a declared schema
+    there is no inference pass.
+    """
+    reader = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", f"*{name}.json")
+        .option("mode", "PERMISSIVE")
+    )
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(root.rstrip("/"))
+
+
 def entity_files(spark: SparkSession, root: str, entities=VENUE_ENTITIES) -> DataFrame:
     """Every ``*<entity>.json`` file under ``root`` at any depth, with its non-empty line count.
 

@@ -185,3 +185,32 @@ def test_safe_names(spark, city, slash, fwd, words):
     r = df.select(values.name_slash(F.col("c")).alias("a"), values.name_fwd(F.col("c")).alias("b"),
                   values.name_words(F.col("c")).alias("w")).first()
     assert (r.a, r.b, r.w) == (slash, fwd, words)
+
+
+def test_key_hash_sample_ignores_partitioning(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/stay_reviews.parquet")
+    a = sorted(r.id for r in sentiment.sample_rows(df.repartition(3), 0.1, 42, key="id").collect())
+    b = sorted(r.id for r in sentiment.sample_rows(df.repartition(7), 0.1, 42, key="id").collect())
+    n = df.count()
+    assert a == b and abs(len(a) - 0.1 * n) <= 4 * (0.09 * n) ** 0.5 + 1
+
+
+def test_fill_zero_skips_strings(spark):
+    df = spark.createDataFrame([(None, None, None)], "a long, b double, s string")
+    row = zones.fill_zero(df).first()
+    assert (row.a, row.b, row.s) == (0, 0.0, None)
+
+
+def test_read_entity_reads_every_matching_file(spark):
+    import json
+    import os
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="entity-")
+    for rel, ids in {"x/review.json": [1, 2], "y/z/yelp_review.json": [3], "y/tip.json": [9]}.items():
+        os.makedirs(os.path.dirname(os.path.join(root, rel)), exist_ok=True)
+        with open(os.path.join(root, rel), "w") as f:
+            f.write("".join(json.dumps({"i": i}) + "\n" for i in ids))
+    from gapmap.sources.readers import read_entity
+
+    assert sorted(r.i for r in read_entity(spark, root, "review", "i long").collect()) == [1, 2, 3]
