@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-SEND_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def parse_price(price: Column) -> Column:

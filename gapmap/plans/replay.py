@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gapmap.operators.ordering import number_rows
 from gapmap.session import replace_mode, run_dir, use_utc
-from gapmap.sources.messages import encode_message
+from gapmap.sources.messages import encode_message, send_time_text
 from gapmap.sources.tables import table
 
 DEFAULT_SENT_AT = dt.datetime(2024, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -24,7 +24,7 @@ DEFAULT_SENT_AT = dt.datetime(2024, 3, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 def replay_messages(reviews: DataFrame, sent_at: dt.datetime = DEFAULT_SENT_AT) -> DataFrame:
     """``(seq, review_id, value)``: one message per review row, numbered from 0 in date order."""
-    stamp = F.lit(sent_at.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    stamp = F.lit(send_time_text(sent_at))
     messages = reviews.select("review_id", "date", encode_message(reviews, stamp).alias("value"))
     numbered = number_rows(messages, [F.col("date").asc_nulls_last(), F.col("review_id").asc_nulls_last()])
     return numbered.select("seq", "review_id", "value")

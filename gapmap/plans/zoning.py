@@ -108,13 +108,18 @@ def zone_supply_fixed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def features_for(spark: SparkSession, root: str, centres: Sequence[zones.Centre], city: str = DEFAULT_CITY) -> DataFrame:
-    """Zone features for the given centres, checkpointed (one row per zone) for model fitting."""
+    """Zone features for the given centres, checkpointed for model fitting.
+
+    There is one row per zone, at most ``len(centres)`` rows, so they are held
+    in a single partition: the models then run one task per step instead of
+    scheduling many near-empty ones.
+    """
     demand_rows, supply_rows = _zoned_inputs(spark, root, centres, city)
     features = zones.zone_features(
         zones.zone_demand(demand_rows), zones.zone_supply(supply_rows), zones.centres_frame(spark, centres)
     )
     shared_dir(spark)
-    return features.checkpoint()
+    return features.coalesce(1).checkpoint()
 
 
 def zone_features_fixed(spark: SparkSession, root: str) -> DataFrame:

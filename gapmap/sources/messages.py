@@ -10,6 +10,7 @@ classpath.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
     BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
-from gapmap.functions.values import SEND_TIME_FORMAT, parse_event_time
+from gapmap.functions.values import parse_event_time
 
 # Fields a review message is declared to carry; other keys are ignored.
 MESSAGE_SCHEMA = StructType([
@@ -64,10 +65,19 @@ def decode_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def encode_message(df: DataFrame, sent_at: Column) -> Column:
-    """Every column of ``df`` plus ``stream_timestamp`` as one JSON object; nulls written as null."""
-    stamp = F.date_format(sent_at, SEND_TIME_FORMAT).alias("stream_timestamp")
-    return F.to_json(F.struct(*[F.col(c) for c in df.columns], stamp), {"ignoreNullFields": "false"})
+def send_time_text(sent_at: dt.datetime) -> str:
+    """A send time as ``yyyy-MM-ddTHH:mm:ss.SSSSSS`` in UTC (naive times are taken as UTC)."""
+    if sent_at.tzinfo is not None:
+        sent_at = sent_at.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return sent_at.strftime("%Y-%m-%dT%H:%M:%S.%f")
+
+
+def encode_message(df: DataFrame, stamp: Column) -> Column:
+    """Every column of ``df`` plus ``stream_timestamp`` (text) as one JSON object; nulls written as null."""
+    return F.to_json(
+        F.struct(*[F.col(c) for c in df.columns], stamp.cast("string").alias("stream_timestamp")),
+        {"ignoreNullFields": "false"},
+    )
 
 
 def read_feed_stream(
