@@ -3,8 +3,8 @@
 The index maps each business id to exactly one kept city, so routing any
 entity is a single equi-join on ``business_id``.  The index holds one row per
 business; it is broadcast only when its size estimate is small, otherwise the
-join is a shuffle join whose skewed partitions (one business may hold a tenth
-of all reviews) adaptive execution splits.
+join splits off the hot businesses (one may hold a tenth of all reviews) and
+shuffle-joins the rest (see ``gapmap.operators.joins``).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapmap.operators.regions import US_STATES, city_name, filter_cities, filter_region
-from gapmap.session import broadcast_if_small
+from gapmap.operators.joins import skewed_join
 
 
 def city_index(business: DataFrame, codes: Sequence[str] | None = None) -> DataFrame:
@@ -71,8 +71,12 @@ def kept_index(
 
 
 def route_by_city(records: DataFrame, index: DataFrame, key: str = "business_id") -> DataFrame:
-    """Attach the one kept city of each record's business; records of other businesses drop."""
-    return records.join(broadcast_if_small(index), key, "inner")
+    """Attach the one kept city of each record's business; records of other businesses drop.
+
+    The index is broadcast when small; otherwise the hot businesses are split
+    off and joined against a broadcast of their own index rows.
+    """
+    return skewed_join(records, index, key, "inner")
 
 
 def city_users(routed_reviews: DataFrame) -> DataFrame:

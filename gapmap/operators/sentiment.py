@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gapmap.functions.labels import sentiment_gap, tourism_status
 from gapmap.functions.sentiment import add_sentiment
 from gapmap.functions.values import year_month
+from gapmap.operators.joins import skewed_join
 from gapmap.session import broadcast_if_small, spread
 
 BASELINE_SCHEMA = "year_month string, airbnb_avg_sentiment double, airbnb_review_count bigint"
@@ -44,11 +45,13 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str |
 def reviews_of_listings(stay_reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Lodging reviews of known listings as ``(id, date, text)``; a listing id listed k times gives k rows.
 
-    The listing side carries only its id, so it is broadcast when small; a
-    listing holding many reviews then causes no skew.
+    The listing side carries only its id and is broadcast when small; else
+    the hot listings are split off, so a listing holding many reviews causes
+    no skew.
     """
-    ids = broadcast_if_small(listings.select(F.col("id").alias("listing_id")).where(F.col("listing_id").isNotNull()))
-    return stay_reviews.join(ids, "listing_id", "inner").select("id", "date", F.col("comments").alias("text"))
+    ids = listings.select(F.col("id").alias("listing_id")).where(F.col("listing_id").isNotNull())
+    joined = skewed_join(stay_reviews, ids, "listing_id", "inner")
+    return joined.select("id", "date", F.col("comments").alias("text"))
 
 
 def monthly_sentiment(scored: DataFrame, time_col: str, avg_name: str, count_name: str) -> DataFrame:

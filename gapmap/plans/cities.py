@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from gapmap.functions.text import clean_text
 from gapmap.functions.values import name_fwd, name_slash, name_words, parse_event_time, year_month, year_prefix
 from gapmap.operators import routing
+from gapmap.operators.joins import skewed_join
 from gapmap.operators.regions import CANADA_CODES, US_STATES, cities_in_region, city_name, filter_cities, filter_region
 from gapmap.session import use_utc
 from gapmap.sources.tables import entity, table
@@ -117,7 +118,7 @@ def routing_audit(spark: SparkSession, root: str, min_businesses: int = US_MIN_B
     parts = []
     for name in ("business", "review", "tip", "checkin", "photo"):
         rows = entity(spark, root, name).select("business_id")
-        joined = rows.join(routing.broadcast_if_small(index), "business_id", "left")
+        joined = skewed_join(rows, index, "business_id", "left")
         parts.append(joined.agg(
             F.lit(name).alias("entity"),
             F.count("*").alias("rows_read"),

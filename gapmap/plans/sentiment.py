@@ -15,7 +15,8 @@ from gapmap.functions.sentiment import add_sentiment
 from gapmap.functions.values import parse_event_time
 from gapmap.operators import sentiment as ops
 from gapmap.operators import zones
-from gapmap.session import broadcast_if_small, spread, use_utc
+from gapmap.operators.joins import skewed_join
+from gapmap.session import spread, use_utc
 from gapmap.sources.tables import table
 
 
@@ -101,8 +102,8 @@ def zone_sentiment_gap(spark: SparkSession, root: str, city: str = "Calder Sprin
     Reviews are joined to the zoned businesses of ``city`` and lodging reviews
     to the zoned listings before scoring, so only the texts of the zoned
     places are scored.  Both zoned sides hold one row per place and are
-    broadcast when small, so a business or listing holding many reviews causes
-    no skew.  A zone with reviews on one side only keeps a row with nulls on
+    broadcast when small (else their hot keys are split off), so a business
+    or listing holding many reviews causes no skew.  A zone with reviews on one side only keeps a row with nulls on
     the other.
     """
     grid = centres if centres is not None else zones.grid_centres()
@@ -111,12 +112,11 @@ def zone_sentiment_gap(spark: SparkSession, root: str, city: str = "Calder Sprin
     zoned_lst = zones.assign_zones(table(spark, root, "listings"), grid).select(
         F.col("id").alias("listing_id"), "zone_id"
     ).distinct()
-    venue = table(spark, root, "review").select("business_id", "text").join(
-        broadcast_if_small(zoned_biz), "business_id"
-    )
+    venue = skewed_join(table(spark, root, "review").select("business_id", "text"), zoned_biz, "business_id")
     stay = ops.ensure_column(table(spark, root, "stay_reviews")).select(
         "listing_id", F.col("comments").alias("text")
-    ).join(broadcast_if_small(zoned_lst), "listing_id")
+    )
+    stay = skewed_join(stay, zoned_lst, "listing_id")
 
     def per_zone(rows: DataFrame, avg_name: str, count_name: str) -> DataFrame:
         scored = add_sentiment(spread(rows), "text")
