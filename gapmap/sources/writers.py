@@ -2,6 +2,9 @@
 
 Row counts come from the writes themselves: ``DataFrame.observe`` collects
 them while the write job runs, so no second pass over the data is needed.
+The observation sits in the writing stage (after any rebalancing shuffle),
+whose task results are applied once even when executors are lost and
+earlier stages are recomputed.
 Partitioned writes first rebalance rows on the partition columns, so each task
 writes few folders while adaptive execution splits a hot value (one city, year
 or state may hold a third of the rows) over several tasks.
@@ -54,8 +57,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     Returns the rows written and, for a bounded list of ``values`` of
     ``count_col``, the rows written for each value.
     """
-    observed, obs = _observed(df, _metrics(count_col, values))
-    data = observed.hint("rebalance", *partition_by) if partition_by else observed
+    balanced = df.hint("rebalance", *partition_by) if partition_by else df
+    data, obs = _observed(balanced, _metrics(count_col, values))
     writer = data.write.mode(replace_mode(df.sparkSession, path))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -77,8 +80,8 @@ def write_lines(lines: DataFrame, path: str, folder_col: str | None = None,
     Folders are named by the true value (Spark escapes ``/`` and other special
     characters), so values that would sanitise alike stay apart.
     """
-    observed, obs = _observed(lines, _metrics(folder_col, values))
-    data = observed.hint("rebalance", folder_col) if folder_col else observed
+    balanced = lines.hint("rebalance", folder_col) if folder_col else lines
+    data, obs = _observed(balanced, _metrics(folder_col, values))
     writer = data.write.mode(replace_mode(lines.sparkSession, path))
     if folder_col:
         writer = writer.partitionBy(folder_col)
