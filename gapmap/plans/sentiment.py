@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gapmap.functions.labels import sentiment_gap, tourism_status
 from gapmap.functions.sentiment import add_sentiment
-from gapmap.functions.values import parse_event_time
+from gapmap.functions.values import parse_event_time, year_month
 from gapmap.operators import sentiment as ops
 from gapmap.operators import zones
 from gapmap.operators.joins import skewed_join
@@ -95,44 +95,66 @@ def sliding_venue_sentiment(spark: SparkSession, root: str) -> DataFrame:
     return ops.sliding_by_day(scored_reviews(spark, root), "ts", 30)
 
 
-def zone_sentiment_gap(spark: SparkSession, root: str, city: str = "Calder Springs",
-                       centres=None) -> DataFrame:
-    """Venue and lodging review sentiment per zone, their gap (lodging minus venue) and the tourism status.
-
-    Reviews are joined to the zoned businesses of ``city`` and lodging reviews
-    to the zoned listings before scoring, so only the texts of the zoned
-    places are scored.  Both zoned sides hold one row per place and are
-    broadcast when small (else their hot keys are split off), so a business
-    or listing holding many reviews causes no skew.  A zone with reviews on one side only keeps a row with nulls on
-    the other.
-    """
+def _zone_sentiment(spark: SparkSession, root: str, city: str, centres, by_month: bool) -> DataFrame:
     grid = centres if centres is not None else zones.grid_centres()
     places = table(spark, root, "business").where(F.col("city") == city)
     zoned_biz = zones.assign_zones(places, grid).select("business_id", "zone_id").distinct()
     zoned_lst = zones.assign_zones(table(spark, root, "listings"), grid).select(
         F.col("id").alias("listing_id"), "zone_id"
     ).distinct()
-    venue = skewed_join(table(spark, root, "review").select("business_id", "text"), zoned_biz, "business_id")
+    venue = table(spark, root, "review").select(
+        "business_id", "text", year_month(parse_event_time(F.col("date"))).alias("year_month")
+    )
+    if by_month:
+        venue = venue.where(F.col("year_month").isNotNull())
+    venue = skewed_join(venue, zoned_biz, "business_id")
     stay = ops.ensure_column(table(spark, root, "stay_reviews")).select(
-        "listing_id", F.col("comments").alias("text")
+        "listing_id", F.col("comments").alias("text"), year_month(F.col("date")).alias("year_month")
     )
     stay = skewed_join(stay, zoned_lst, "listing_id")
+    keys = ["zone_id", "year_month"] if by_month else ["zone_id"]
 
     def per_zone(rows: DataFrame, avg_name: str, count_name: str) -> DataFrame:
         scored = add_sentiment(spread(rows), "text")
-        return scored.groupBy("zone_id").agg(F.avg("sentiment").alias(avg_name), F.count("*").alias(count_name))
+        return scored.groupBy(*keys).agg(F.avg("sentiment").alias(avg_name), F.count("*").alias(count_name))
 
     joined = per_zone(venue, "venue_avg_sentiment", "venue_review_count").join(
-        per_zone(stay, "stay_avg_sentiment", "stay_review_count"), "zone_id", "full"
+        per_zone(stay, "stay_avg_sentiment", "stay_review_count"), keys, "full"
     )
     stay_avg, venue_avg = F.col("stay_avg_sentiment"), F.col("venue_avg_sentiment")
     return joined.select(
-        "zone_id", "venue_avg_sentiment", "venue_review_count", "stay_avg_sentiment", "stay_review_count",
+        *keys, "venue_avg_sentiment", "venue_review_count", "stay_avg_sentiment", "stay_review_count",
         sentiment_gap(stay_avg, venue_avg).alias("sentiment_gap"),
         tourism_status(stay_avg, venue_avg).alias("tourism_status"),
     )
 
 
+def zone_sentiment_gap(spark: SparkSession, root: str, city: str = "Calder Springs",
+                       centres=None) -> DataFrame:
+    """Venue and lodging review sentiment per zone, their gap (lodging minus venue) and the tourism status.
+
+    Reviews are joined to the zoned businesses of ``city`` and lodging reviews
+    to the zoned listings before scoring, so only the texts of the zoned
+    places are scored.  Both zoned sides hold one row per place and are
+    broadcast when small (else their hot keys are split off), so a business
+    or listing holding many reviews causes no skew.  A zone with reviews on
+    one side only keeps a row with nulls on the other.
+    """
+    use_utc(spark)
+    return _zone_sentiment(spark, root, city, centres, by_month=False)
+
+
+def zone_sentiment_monthly(spark: SparkSession, root: str, city: str = "Calder Springs",
+                           centres=None) -> DataFrame:
+    """The zone sentiment gap per calendar month: where lodging sentiment drifts from venue sentiment.
+
+    Venue reviews count in the month of their event time (reviews without one
+    drop out), lodging reviews in the month of their date.
+    """
+    use_utc(spark)
+    return _zone_sentiment(spark, root, city, centres, by_month=True)
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 LISTED_STAY_REVIEWS_SQL = """

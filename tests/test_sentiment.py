@@ -140,3 +140,19 @@ def test_zone_sentiment_gap_matches_brute_force(spark, sf001):
         if z in stay:
             assert row.stay_review_count == len(stay[z])
             assert row.stay_avg_sentiment == pytest.approx(sum(stay[z]) / len(stay[z]), abs=1e-9)
+
+
+def test_zone_sentiment_monthly_sums_to_the_zone_totals(spark, sf001):
+    from gapmap.plans.sentiment import zone_sentiment_gap, zone_sentiment_monthly
+
+    monthly = zone_sentiment_monthly(spark, sf001)
+    totals = {r.zone_id: r for r in zone_sentiment_gap(spark, sf001).collect()}
+    sums = monthly.groupBy("zone_id").agg(
+        F.sum("stay_review_count").alias("stay"),
+        F.sum(F.col("stay_avg_sentiment") * F.col("stay_review_count")).alias("stay_total"),
+    ).collect()
+    for r in sums:
+        if r.stay:
+            assert r.stay == totals[r.zone_id].stay_review_count
+            assert r.stay_total / r.stay == pytest.approx(totals[r.zone_id].stay_avg_sentiment, abs=1e-9)
+    assert monthly.where("year_month is null and venue_review_count is not null").count() == 0
