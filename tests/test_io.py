@@ -159,3 +159,21 @@ def test_published_files_follow_seq_order(spark, sf001):
     values = [line.rstrip("\n") for f in files for line in open(os.path.join(sink, f), encoding="utf-8")]
     by_seq = [r.value for r in messages.orderBy("seq").collect()]
     assert values == by_seq
+
+
+def test_city_folder_reads_back_its_routed_reviews(spark, sf001):
+    from gapmap.operators.regions import US_STATES
+    from gapmap.operators.routing import kept_index, route_by_city
+    from gapmap.plans.etl import write_city_lines
+
+    out = tempfile.mkdtemp(prefix="city-lines-") + "/lines"
+    counts = {r.city: r.lines for r in write_city_lines(spark, sf001, out).collect()}
+    reviews = spark.read.parquet(f"{sf001}/review.parquet")
+    routed = route_by_city(reviews, kept_index(spark.read.parquet(f"{sf001}/business.parquet"), US_STATES, 100))
+    back = readers.read_folders_text(spark, out, "city")
+    decoded = back.select("city", F.from_json("value", reviews.schema).alias("r")).select("city", "r.*")
+    for city, n in counts.items():
+        want = routed.where(F.col("city") == city).select(*reviews.columns).collect()
+        got = decoded.where(F.col("city") == city).select(*reviews.columns)
+        assert len(want) == n
+        assert_same_rows(got, want)
