@@ -177,3 +177,22 @@ def test_city_folder_reads_back_its_routed_reviews(spark, sf001):
         got = decoded.where(F.col("city") == city).select(*reviews.columns)
         assert len(want) == n
         assert_same_rows(got, want)
+
+
+def test_entity_parquet_reads_back_with_partition_column(spark, sf001):
+    from gapmap.plans.etl import PARTITION_SPECS, with_partition_column
+
+    for name, table_name in (("review", "review"), ("photo", "photo"), ("business", "business")):
+        out = tempfile.mkdtemp(prefix=f"parquet-{name}-") + "/data"
+        df = with_partition_column(spark.read.parquet(f"{sf001}/{table_name}.parquet"), name)
+        part = PARTITION_SPECS[name]
+        total, _ = writers.write_parquet(df, out, [part])
+        assert total == df.count()
+        previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
+        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+        try:
+            back = spark.read.parquet(out)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+        expected = [tuple(None if (c == part and v == "") else v for c, v in zip(df.columns, r)) for r in df.collect()]
+        assert_same_rows(back.select(*df.columns), expected)
