@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gapmap.functions.labels import investment_score, market_status
 from gapmap.functions.numbers import round_half_away
-from gapmap.functions.values import checkin_count, parse_price, revenue_proxy
+from gapmap.functions.values import checkin_count, parse_price
 from gapmap.operators import models, zones
 from gapmap.session import run_dir, shared_dir
 from gapmap.sources.readers import read_csv

@@ -14,7 +14,6 @@ from gapmap.operators.links import dataset_links, download_targets, existing_tar
 from gapmap.operators.ordering import number_rows
 from gapmap.plans import replay
 from gapmap.sources import readers, writers
-from gapmap.sources.messages import MESSAGE_SCHEMA
 from support import assert_same_rows
 
 
