@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,3 +91,29 @@ def replace_mode(spark: SparkSession, path: str) -> str:
         raise FileExistsError(f"{key} exists and was not written by this run; choose a new folder")
     _MADE_HERE.add(key)
     return "overwrite"
+
+
+_CONF_LOCK = threading.Lock()
+
+
+@contextmanager
+def partition_values_as_text(spark: SparkSession) -> Iterator[None]:
+    """Read partition folder values as strings while the block runs (one thread at a time)."""
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    with _CONF_LOCK:
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "false")
+        try:
+            yield
+        finally:
+            spark.conf.set(key, previous)
+
+
+def run_concurrently(tasks: Iterable, fn: Callable, workers: int = 3) -> list:
+    """``[fn(t) for t in tasks]`` with a few Spark jobs in flight at once; order is kept.
+
+    Independent jobs (one per entity, one per k) are submitted from driver
+    threads so small ones do not leave the cluster idle.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        return list(pool.map(fn, tasks))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from gapmap.session import partition_values_as_text
 from gapmap.sources.tables import VENUE_ENTITIES
 
 # Declared schema of venue reviews as JSON lines: no inference pass over the data.
@@ -100,12 +101,8 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
 
 def read_folders_text(spark: SparkSession, path: str, folder_col: str) -> DataFrame:
     """Text lines written one folder per ``folder_col`` value, with that value as a string column."""
-    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    try:
+    with partition_values_as_text(spark):
         lines = spark.read.option("basePath", path).text(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
     if folder_col not in lines.columns:
         lines = lines.withColumn(folder_col, F.lit(None).cast("string"))
     return lines.select("value", F.col(folder_col).cast("string").alias(folder_col))

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gapmap.session import replace_mode
+from gapmap.session import partition_values_as_text, replace_mode
 
 # Above this many values, per-value counts are read back from the written files instead of observed.
 MAX_OBSERVED_VALUES = 500
@@ -95,14 +95,9 @@ def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) ->
 
     For Parquet only the file footers are read (a count needs no column).
     """
-    reader = spark.read.option("basePath", path)
-    previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
-    try:
-        data = reader.format(fmt).load(path)
-        return data.groupBy(F.col(part_col).cast("string").alias("part")).agg(F.count("*").alias("rows")).cache()
-    finally:
-        spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
+    with partition_values_as_text(spark):
+        data = spark.read.option("basePath", path).format(fmt).load(path)
+    return data.groupBy(F.col(part_col).cast("string").alias("part")).agg(F.count("*").alias("rows"))
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
