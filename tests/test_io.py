@@ -195,3 +195,20 @@ def test_entity_parquet_reads_back_with_partition_column(spark, sf001):
             spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", previous)
         expected = [tuple(None if (c == part and v == "") else v for c, v in zip(df.columns, r)) for r in df.collect()]
         assert_same_rows(back.select(*df.columns), expected)
+
+
+def test_canadian_split_with_allow_list_and_reports(spark, sf001):
+    from gapmap.operators.regions import CANADA_CODES
+    from gapmap.plans.etl import split_by_city
+
+    out = tempfile.mkdtemp(prefix="split-ca-") + "/split"
+    rows = split_by_city(spark, sf001, out, CANADA_CODES, 0, ["Norrow"], top_n=10).collect()
+    assert rows and {r.city for r in rows} == {"Norrow"}
+    business = spark.read.parquet(f"{sf001}/business.parquet")
+    want = business.where((F.col("city") == "Norrow") & F.col("state").isin(*CANADA_CODES)).count()
+    assert {r.entity: r.rows for r in rows}["business"] == want
+    audit = {r.entity: r for r in spark.read.parquet(f"{out}/reports/audit").collect()}
+    assert audit["business"].rows_read == business.count()
+    assert audit["business"].rows_routed == want
+    ranked = spark.read.parquet(f"{out}/reports/top_cities").orderBy("rank").collect()
+    assert [r.city for r in ranked] == ["Norrow"]
