@@ -18,6 +18,8 @@ resumes after its last committed batch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +91,12 @@ def current_rows(spark: SparkSession, table_dir: str, mode: str, key: str = "win
     return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch_id")
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+
+
 def run_to_table(
     result: DataFrame,
     table_dir: str,
@@ -100,18 +108,23 @@ def run_to_table(
 ) -> None:
     """Run ``result`` until the available input is processed (or per ``trigger``).
 
-    Each micro-batch goes to its own folder ``batch_id=<n>``; a batch replayed
-    after a failure rewrites only its own folder, so restarts from the
-    checkpoint neither lose nor double rows and earlier batches are never
-    touched.  The snapshot is a fresh folder per batch (``batch_id=<n>``) in
-    ``snapshot_dir``, so a reader always finds a complete file in the newest one.
+    Each micro-batch goes to its own folder ``batch_id=<n>``.  A batch
+    replayed after a failure is skipped when its folder already holds a
+    committed write (``_SUCCESS``); otherwise it is written there (an
+    uncommitted attempt leaves only hidden temporary files), so restarts from
+    the checkpoint neither lose nor double rows and nothing is deleted.  Each
+    snapshot goes to a fresh folder ``batch_id=<n>-<attempt>`` in
+    ``snapshot_dir``; the newest complete one is the current result.
     """
     spark = result.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+        folder = f"{table_dir}/batch_id={batch_id}"
+        if not _committed(spark, folder):
+            batch.write.mode("append").parquet(folder)
         if snapshot_dir is not None:
-            write_csv_snapshot(current_rows(spark, table_dir, mode, key), f"{snapshot_dir}/batch_id={batch_id}")
+            attempt = uuid.uuid4().hex[:8]
+            write_csv_snapshot(current_rows(spark, table_dir, mode, key), f"{snapshot_dir}/batch_id={batch_id}-{attempt}")
 
     query = (
         result.writeStream.outputMode(mode)
