@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from gapmap.functions.labels import investment_score, market_status
 from gapmap.functions.numbers import round_half_away
-from gapmap.functions.values import checkin_count, parse_price
+from gapmap.functions.values import checkin_count, parse_event_time, parse_price, year_month
 from gapmap.operators import models, zones
-from gapmap.session import run_dir, shared_dir
+from gapmap.operators.joins import skewed_join
+from gapmap.session import run_dir, shared_dir, use_utc
 from gapmap.sources.readers import read_csv
 from gapmap.sources.tables import table
 from gapmap.sources.writers import write_csv_snapshot
@@ -262,6 +263,40 @@ def zone_count_elbow(spark: SparkSession, root: str) -> DataFrame:
     return models.elbow_curve(spark, city_points(spark, root))
 
 
+def zone_review_velocity(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Per fixed-grid zone and month: venue reviews, lodging reviews and lodging reviews per venue review.
+
+    Venue reviews of the city's located businesses count in the month of their
+    event time (reviews without one drop out); lodging reviews of located
+    listings count in the month of their date, once per reviewed listing.  A
+    zone-month with reviews on one side only keeps a row with 0 on the other;
+    the ratio is null without venue reviews.
+    """
+    use_utc(spark)
+    places = table(spark, root, "business").where(F.col("city") == city)
+    zoned_biz = zones.assign_zones(places, GRID).select("business_id", "zone_id").distinct()
+    zoned_lst = zones.assign_zones(table(spark, root, "listings"), GRID).select(
+        F.col("id").alias("listing_id"), "zone_id"
+    ).distinct()
+    venue = table(spark, root, "review").select(
+        "business_id", year_month(parse_event_time(F.col("date"))).alias("year_month")
+    ).where(F.col("year_month").isNotNull())
+    venue = skewed_join(venue, zoned_biz, "business_id").groupBy("zone_id", "year_month").agg(
+        F.count("*").alias("venue_reviews")
+    )
+    stay = table(spark, root, "stay_reviews").select("listing_id", year_month(F.col("date")).alias("year_month"))
+    stay = skewed_join(stay.where(F.col("year_month").isNotNull()), zoned_lst, "listing_id").groupBy(
+        "zone_id", "year_month"
+    ).agg(F.count("*").alias("stay_reviews"))
+    joined = venue.join(stay, ["zone_id", "year_month"], "full")
+    v = F.coalesce(F.col("venue_reviews"), F.lit(0))
+    st = F.coalesce(F.col("stay_reviews"), F.lit(0))
+    return joined.select(
+        "zone_id", "year_month", v.alias("venue_reviews"), st.alias("stay_reviews"),
+        F.when(v > 0, st / v).alias("stay_per_venue_review"),
+    )
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 GRID_CENTRES_SQL = """
@@ -337,3 +372,29 @@ SELECT d.zone_id, d.total_businesses, coalesce(d.avg_biz_stars, 0) AS avg_biz_st
 FROM ({GRID_ZONE_DEMAND_SQL}) d JOIN ({GRID_ZONE_SUPPLY_SQL}) s USING (zone_id)
      JOIN ({GRID_CENTRES_SQL}) c USING (zone_id)
 """
+
+_EVENT_MONTH = (
+    r"strftime(CASE WHEN regexp_full_match(r.date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') "
+    r"THEN try_strptime(r.date, '%Y-%m-%d %H:%M:%S') END, '%Y-%m')"
+)
+ZONE_REVIEW_VELOCITY_SQL = f"""
+WITH zb AS (
+    SELECT DISTINCT business_id, {_nearest_zone_sql('latitude', 'longitude')} AS zone_id FROM business
+    WHERE city = '{DEFAULT_CITY}' AND latitude IS NOT NULL AND longitude IS NOT NULL
+          AND NOT isnan(latitude) AND NOT isnan(longitude)
+), zl AS (
+    SELECT DISTINCT id AS listing_id, {_nearest_zone_sql('latitude', 'longitude')} AS zone_id FROM listings
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+), v AS (
+    SELECT zb.zone_id, {_EVENT_MONTH} AS year_month, count(*) AS venue_reviews
+    FROM review r JOIN zb USING (business_id) WHERE {_EVENT_MONTH} IS NOT NULL GROUP BY 1, 2
+), s AS (
+    SELECT zl.zone_id, strftime(sr.date, '%Y-%m') AS year_month, count(*) AS stay_reviews
+    FROM stay_reviews sr JOIN zl USING (listing_id) WHERE sr.date IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(v.zone_id, s.zone_id) AS zone_id, coalesce(v.year_month, s.year_month) AS year_month,
+       coalesce(v.venue_reviews, 0) AS venue_reviews, coalesce(s.stay_reviews, 0) AS stay_reviews,
+       CASE WHEN coalesce(v.venue_reviews, 0) > 0 THEN coalesce(s.stay_reviews, 0) / v.venue_reviews END
+           AS stay_per_venue_review
+FROM v FULL JOIN s ON v.zone_id = s.zone_id AND v.year_month = s.year_month
+"""
