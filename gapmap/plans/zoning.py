@@ -297,6 +297,31 @@ def zone_review_velocity(spark: SparkSession, root: str, city: str = DEFAULT_CIT
     )
 
 
+DAY_SHAPE = r"^\d{4}-\d{2}-\d{2}\z"
+
+
+def zone_price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per fixed-grid zone and month of last review: listings, mean nightly price and mean revenue estimate.
+
+    A listing counts in the month of its last review (``yyyy-MM-dd``, a real
+    date); listings never reviewed, or with another date form, drop out.
+    Means skip missing prices; repeated listing rows weigh the means again,
+    as in the zone supply.
+    """
+    listings = zones.priced_listings(table(spark, root, "listings"))
+    day = F.when(
+        F.col("last_review").rlike(DAY_SHAPE), F.try_to_timestamp(F.col("last_review"), F.lit("yyyy-MM-dd"))
+    ).cast("date")
+    dated = zones.assign_zones(listings, GRID).withColumn("year_month", year_month(day)).where(
+        F.col("year_month").isNotNull()
+    )
+    return dated.groupBy("zone_id", "year_month").agg(
+        F.count_distinct("id").alias("listings"),
+        F.avg("price_clean").alias("avg_nightly_price"),
+        F.avg("est_monthly_revenue").alias("avg_actual_revenue"),
+    )
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 GRID_CENTRES_SQL = """
@@ -398,3 +423,16 @@ SELECT coalesce(v.zone_id, s.zone_id) AS zone_id, coalesce(v.year_month, s.year_
            AS stay_per_venue_review
 FROM v FULL JOIN s ON v.zone_id = s.zone_id AND v.year_month = s.year_month
 """
+ZONE_PRICE_TREND_SQL = f"""
+SELECT zone_id, year_month, count(DISTINCT id) AS listings, avg(price_clean) AS avg_nightly_price,
+       avg(price_clean * coalesce(reviews_per_month, 0)) AS avg_actual_revenue
+FROM (
+    SELECT id, reviews_per_month, {PRICE_CLEAN_SQL} AS price_clean,
+           {_nearest_zone_sql('latitude', 'longitude')} AS zone_id,
+           strftime(CASE WHEN regexp_full_match(last_review, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                         THEN try_strptime(last_review, '%Y-%m-%d') END, '%Y-%m') AS year_month
+    FROM listings
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+) WHERE year_month IS NOT NULL
+GROUP BY zone_id, year_month
+"""
