@@ -322,6 +322,23 @@ def zone_price_trend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def host_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Per fixed-grid zone: listings, hosts, and the share of listings held by the largest host.
+
+    Tells a saturated zone run by a few operators from broad supply.  Listings
+    are counted once per id.  Two grouped aggregates (per zone and host, then
+    per zone), each partially aggregated, so a host or zone holding a third of
+    the listings costs no more than any other.
+    """
+    located = zones.assign_zones(table(spark, root, "listings"), GRID).select("zone_id", "host_id", "id").distinct()
+    per_host = located.groupBy("zone_id", "host_id").agg(F.count("*").alias("n"))
+    return per_host.groupBy("zone_id").agg(
+        F.sum("n").alias("listings"),
+        F.count("*").alias("hosts"),
+        (F.max("n") / F.sum("n")).alias("largest_host_share"),
+    )
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 GRID_CENTRES_SQL = """
@@ -436,3 +453,11 @@ FROM (
 ) WHERE year_month IS NOT NULL
 GROUP BY zone_id, year_month
 """
+HOST_CONCENTRATION_SQL = f"""
+WITH located AS (
+    SELECT DISTINCT {_nearest_zone_sql('latitude', 'longitude')} AS zone_id, host_id, id FROM listings
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+), per_host AS (SELECT zone_id, host_id, count(*) AS n FROM located GROUP BY zone_id, host_id)
+SELECT zone_id, CAST(sum(n) AS BIGINT) AS listings, count(*) AS hosts, max(n) / sum(n) AS largest_host_share
+FROM per_host GROUP BY zone_id
+"""
