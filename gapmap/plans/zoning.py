@@ -339,6 +339,22 @@ def host_concentration(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def zone_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Per fixed-grid zone: distinct listings, mean nights open per year, mean minimum stay and mean reviews.
+
+    Set beside the market status of the same zone, it shows whether a
+    saturated zone is also short of open nights.  Repeated listing rows weigh
+    the means again, as in the zone supply.
+    """
+    located = zones.assign_zones(table(spark, root, "listings"), GRID)
+    return located.groupBy("zone_id").agg(
+        F.count_distinct("id").alias("listings"),
+        F.avg("availability_365").alias("avg_availability_365"),
+        F.avg("minimum_nights").alias("avg_minimum_nights"),
+        F.avg("number_of_reviews").alias("avg_number_of_reviews"),
+    )
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 GRID_CENTRES_SQL = """
@@ -461,3 +477,13 @@ WITH located AS (
 SELECT zone_id, CAST(sum(n) AS BIGINT) AS listings, count(*) AS hosts, max(n) / sum(n) AS largest_host_share
 FROM per_host GROUP BY zone_id
 """
+ZONE_AVAILABILITY_SQL = f"""
+SELECT zone_id, count(DISTINCT id) AS listings, avg(availability_365) AS avg_availability_365,
+       avg(minimum_nights) AS avg_minimum_nights, avg(number_of_reviews) AS avg_number_of_reviews
+FROM (
+    SELECT id, availability_365, minimum_nights, number_of_reviews,
+           {_nearest_zone_sql('latitude', 'longitude')} AS zone_id
+    FROM listings
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+) GROUP BY zone_id
+"""
