@@ -355,6 +355,18 @@ def zone_availability(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def zone_market_availability(spark: SparkSession, root: str) -> DataFrame:
+    """The fixed-grid investment report with each zone's availability, one table for the map.
+
+    Both sides hold at most one row per zone, so the join is tiny.
+    """
+    report = investment_map(spark, root, centres=GRID)
+    availability = zone_availability(spark, root).select(
+        "zone_id", "avg_availability_365", "avg_minimum_nights", "avg_number_of_reviews"
+    )
+    return report.join(availability, "zone_id", "left")
+
+
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------
 
 GRID_CENTRES_SQL = """

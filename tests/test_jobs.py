@@ -146,3 +146,11 @@ def test_fixed_grid_report_snapshot_and_map_agree(spark, sf001):
     assert_same_rows(zoning.zone_map_points(spark, sf001),
                      [(r.zone_id, r.center_lat, r.center_lon, r.market_status, r.investment_potential_score)
                       for r in report])
+
+
+def test_market_availability_is_the_report_with_availability(spark, sf001):
+    report = {r.zone_id: tuple(r) for r in zoning.zone_investment_fixed_grid(spark, sf001).collect()}
+    avail = {r.zone_id: (r.avg_availability_365, r.avg_minimum_nights, r.avg_number_of_reviews)
+             for r in zoning.zone_availability(spark, sf001).collect()}
+    want = [report[z] + avail.get(z, (None, None, None)) for z in report]
+    assert_same_rows(zoning.zone_market_availability(spark, sf001), want)
