@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gapmap.sources.tables import table
 from llm.decontamination import find_benchmark_passages
 from llm.language_model import score_texts
+from llm.near_duplicates import near_duplicates
 from llm.packing import place_pieces, token_pieces
 from llm.quality import judge_quality
 from llm.repeated_passages import remove_repeated_passages
@@ -60,3 +61,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Remove all passages of 35 words that occur more than once; what is left appears as a digest."""
     cut = remove_repeated_passages(table(spark, root, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles, and keep one of each group."""
+    return near_duplicates(table(spark, root, "documents")).withColumnRenamed("component", "component_id")
