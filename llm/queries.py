@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from gapmap.sources.tables import table
 from llm.decontamination import find_benchmark_passages
 from llm.language_model import score_texts
+from llm.line_dedup import repeated_lines
+from llm.main_text import extract_main_text
 from llm.near_duplicates import near_duplicates
 from llm.packing import place_pieces, token_pieces
 from llm.quality import judge_quality
 from llm.repeated_passages import remove_repeated_passages
+from llm.secrets import BASE_RULES, find_secrets
 from llm.storage import written
+from llm.url_trust import judge_urls
 
 #: Ids in a training sequence, and the id that ends a document.
 SEQUENCE_LENGTH, END_ID = 1024, 2
@@ -66,3 +70,33 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group documents that share three quarters of their five-word shingles, and keep one of each group."""
     return near_duplicates(table(spark, root, "documents")).withColumnRenamed("component", "component_id")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Count the secrets of the base kinds in every document, and list the places of all kinds."""
+    found = find_secrets(table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    base = F.filter("secrets", lambda x: x["rank"] < len(BASE_RULES))
+    return found.select("doc_id", *(count(rule.kind).alias(f"n_{rule.kind}") for rule in BASE_RULES),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page's address."""
+    return judge_urls(table(spark, root, "pages"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """For every document, how many lines it has and which of them repeat lines elsewhere in the corpus."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    counted = docs.select("doc_id", F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0)).alias("n_lines"))
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    return counted.join(repeated_lines(docs), "doc_id", "left").select(
+        "doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of every page."""
+    texts = extract_main_text(table(spark, root, "pages"))
+    return texts.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
