@@ -11,18 +11,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from llm.components import connected_components
-from llm.storage import written
+from llm.storage import written, written_in_buckets
 
 #: Bands of a line's signature and values in each: a pair at a similarity of 0.75 is missed once in 250 times.
 BANDS, BAND_VALUES = 10, 3
 
 #: A shingle: twelve characters from the start of a word, or from any letter of a script that has no spaces.
-SHINGLE = r"(?s)(?:(?<!\S)|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]))(?=(\S.{0,11}))"
+#: (Thai, Japanese and Chinese letters are given as ranges, which match faster than script names.)
+SHINGLE = r"(?s)(?:(?<!\S)|(?<=[\u0E00-\u0E7F\u3040-\u30FF\u4E00-\u9FFF]))(?=(\S.{0,11}))"
 
 
 def plain_line(line: Column) -> Column:
     """A line without white space at its ends, in lower case."""
-    return F.lower(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    return F.lower(F.btrim(line, F.lit(" \t\v\f\r")))
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -48,11 +49,13 @@ def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
     In each band, lines are compared with the first line of their group only, so a group gives one candidate pair for
     each line, however large it is; ten bands group the lines anew.
     """
-    banded = _signed(lines).select("line", F.explode("bands").alias("band"))
+    banded = written(_signed(lines), "lines").select("line", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min("line").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = banded.join(heads.drop("n"), "band").where("line != head").select(F.col("head").alias("a"), F.col("line").alias("b")).distinct()
+    pairs = written(pairs, "lines")
     shingles = F.array_distinct(F.regexp_extract_all("plain", F.lit(SHINGLE), F.lit(1)))
-    sets = lines.select("line", shingles.alias("set"))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    sets = written(lines.join(paired, "line").select("line", F.transform(shingles, lambda x: F.xxhash64(x)).alias("set")), "lines")
     both = (pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("one")), "a")
             .join(sets.select(F.col("line").alias("b"), F.col("set").alias("other")), "b"))
     common = F.size(F.array_intersect("one", "other"))
@@ -68,7 +71,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     have no lines. Keys must be unique and not null; other columns are ignored.
     """
     lines = _lines(docs, key, text).withColumn("line", F.xxhash64("plain"))
-    distinct = written(lines.groupBy("line").agg(F.min("plain").alias("plain")), "lines")
+    distinct = written_in_buckets(lines.groupBy("line").agg(F.min("plain").alias("plain")), "line", "lines")
     groups = connected_components(line_links(distinct, similarity))
     placed = lines.select("doc", "at", "line").join(groups, F.col("line") == F.col("node"), "left")
     placed = written(placed.select("doc", "at", F.coalesce("component", "line").alias("component")), "lines")
