@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from llm.components import connected_components
 from llm.storage import written
-from llm.words import _scatter, find_words, mix, small_batches, sums, window_hashes
+from llm.words import scatter, find_words, mix, small_batches, sums, window_hashes
 
 #: Bands of the signature and values in each: a pair at a similarity of 0.75 is missed once in 200,000 times.
 BANDS, BAND_VALUES = 32, 4
@@ -50,7 +50,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def sign(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     """``key``, ``n_shingles``, ``content`` (equal for equal shingle sets) and ``bands`` (null without shingles)."""
-    turns = _scatter(23, BANDS * BAND_VALUES // 2)
+    turns = scatter(23, BANDS * BAND_VALUES // 2)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1, 4 << 20):

@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 from llm.words import span_hashes, text_bytes
 
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
+#: Words given to the tokenizer at once; what it returns takes some hundred bytes for each.
+_AT_ONCE = 10_000
 
 _BYTES = np.arange(256)
 #: Bytes that are no white space and belong to none, as the first or the last byte of a character.
@@ -72,9 +74,13 @@ class Encoder:
         known = np.isin(hashes, self.hashes, assume_unique=True)
         if not known.all():
             new = [data[a:b].tobytes().decode() for a, b in zip(start[~known].tolist(), stop[~known].tolist())]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum([len(x) for x in ids])])
-            self.ids = np.concatenate([self.ids, np.array([i for x in ids for i in x], np.uint32)])
+            sizes, ids = [], [self.ids]
+            for at in range(0, len(new), _AT_ONCE):
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(new[at:at + _AT_ONCE], add_special_tokens=False)]
+                sizes += map(len, found)
+                ids.append(np.array([i for x in found for i in x], np.uint32))
+            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate(ids)
             number = np.arange(len(self.hashes), len(self.hashes) + len(new))
             hashes_now, numbers_now = np.append(self.hashes, hashes[~known]), np.append(self.number, number)
             order = np.argsort(hashes_now)

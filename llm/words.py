@@ -15,7 +15,7 @@ import pyarrow as pa
 _MASK = (1 << 64) - 1
 
 
-def _scatter(seed: int, n: int) -> np.ndarray:
+def scatter(seed: int, n: int) -> np.ndarray:
     """``n`` fixed odd 64-bit numbers drawn from ``seed`` (splitmix64)."""
     out = []
     for _ in range(n):
@@ -116,7 +116,7 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, seed: int
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     chunks = np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
     size = end - start
-    scale = _scatter(seed, 2)
+    scale = scatter(seed, 2)
     out = mix(size.astype(np.uint64) * scale[0])
     at, left, live = start, size, None
     while True:
@@ -172,7 +172,7 @@ def window_hashes(words: np.ndarray, width: int, seed: int = 7) -> np.ndarray:
 
     Windows are joined from halves, so the cost grows with log(width).
     """
-    n, scale = len(words), _scatter(seed, 2 * width.bit_length() + 2)
+    n, scale = len(words), scatter(seed, 2 * width.bit_length() + 2)
     power, size, done, out = words, 1, 0, None
     for level in range(width.bit_length()):
         if width >> level & 1:
