@@ -16,9 +16,10 @@ EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def parse_price(price: Column) -> Column:
     """``'$1,250.00'`` -> 1250.0: drop every ``$`` and ``,``, trim, read as double.
 
-    Anything that is not a number afterwards (``N/A``, empty, ``€120.00``) is null.
+    Anything that is not a plain decimal number afterwards (``N/A``, empty, ``€120.00``, ``NaN``, ``12d``) is null.
     """
-    return F.trim(F.translate(price, "$,", "")).try_cast("double")
+    text = F.trim(F.translate(price, "$,", ""))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), text.try_cast("double"))
 
 
 def revenue_proxy(price_clean: Column, reviews_per_month: Column) -> Column:

@@ -58,20 +58,14 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
-def _strings(node: _Node) -> Iterator[str]:
-    for child in node.children:
-        if isinstance(child, str):
-            yield child
-        else:
-            yield from _strings(child)
-
-
-def _descendants(node: _Node, tag: str) -> Iterator[_Node]:
-    for child in node.children:
+def _inside(node: _Node) -> Iterator[_Node | str]:
+    """Everything below ``node`` in document order, without recursion: unclosed tags nest thousands deep."""
+    waiting = node.children[::-1]
+    while waiting:
+        child = waiting.pop()
+        yield child
         if isinstance(child, _Node):
-            if child.tag == tag:
-                yield child
-            yield from _descendants(child, tag)
+            waiting.extend(reversed(child.children))
 
 
 def page_links(html: str) -> list[tuple[int, str, int, str]]:
@@ -79,24 +73,22 @@ def page_links(html: str) -> list[tuple[int, str, int, str]]:
     builder = _TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    tables: dict[int, _Node | None] = {}  # by heading: the first table among its later siblings
+    for parent in [builder.root, *(n for n in _inside(builder.root) if isinstance(n, _Node))]:
+        following = None
+        for node in reversed(parent.children):
+            if isinstance(node, _Node):
+                if node.tag == "h3":
+                    tables[id(node)] = following
+                following = node if node.tag == "table" else following
     out = []
-    heading = 0
-
-    def visit(parent: _Node):
-        nonlocal heading
-        elements = [c for c in parent.children if isinstance(c, _Node)]
-        for pos, node in enumerate(elements):
-            if node.tag == "h3":
-                city = "".join(s.strip() for s in _strings(node))
-                if any(country in city for country in COUNTRIES):
-                    table = next((sib for sib in elements[pos + 1:] if sib.tag == "table"), None)
-                    if table is not None:
-                        hrefs = [a.attrs["href"] for a in _descendants(table, "a") if a.attrs.get("href") is not None]
-                        out.extend((heading, city, i, h) for i, h in enumerate(hrefs))
-                heading += 1
-            visit(node)
-
-    visit(builder.root)
+    headings = (n for n in _inside(builder.root) if isinstance(n, _Node) and n.tag == "h3")
+    for heading, node in enumerate(headings):
+        city, table = "".join(x for x in _inside(node) if isinstance(x, str)).strip(), tables[id(node)]
+        if table is not None and any(country in city for country in COUNTRIES):
+            anchors = (n for n in _inside(table) if isinstance(n, _Node) and n.tag == "a")
+            hrefs = [a.attrs["href"] for a in anchors if a.attrs.get("href") is not None]
+            out.extend((heading, city, i, h) for i, h in enumerate(hrefs))
     return out
 
 

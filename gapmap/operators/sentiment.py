@@ -69,8 +69,8 @@ def stay_baseline(stay_reviews: DataFrame, listings: DataFrame, fraction: float
     The count is that of the sample, not scaled up.
     """
     sampled = sample_rows(ensure_column(stay_reviews, "comments", ""), fraction, seed)
-    joined = reviews_of_listings(sampled, listings)
-    scored = add_sentiment(spread(joined), "text")
+    joined = reviews_of_listings(spread(sampled), listings)
+    scored = add_sentiment(joined, "text")
     return monthly_sentiment(scored, "date", "airbnb_avg_sentiment", "airbnb_review_count")
 
 

@@ -15,7 +15,7 @@ from gapmap.functions.labels import status_severity
 from gapmap.functions.numbers import round_half_away
 from gapmap.operators.ordering import number_rows
 from gapmap.plans.sentiment import stay_monthly_baseline
-from gapmap.session import run_dir, use_utc
+from gapmap.session import is_folder, run_dir, use_utc
 from gapmap.sources.messages import decode_feed, read_feed_stream
 from gapmap.sources.tables import table
 from gapmap.streaming.pulse import current_rows, pulse, run_to_table, sliding_sentiment
@@ -23,16 +23,27 @@ from gapmap.streaming.pulse import current_rows, pulse, run_to_table, sliding_se
 FEED_TABLE = "review_feed.parquet"
 
 
-def table_feed(spark: SparkSession, root: str, starting_offsets: str = "earliest") -> DataFrame:
-    """The feed table under ``root`` as a stream (a file source standing in for the broker)."""
-    return read_feed_stream(spark, root, starting_offsets=starting_offsets, options={"pathGlobFilter": FEED_TABLE})
+def table_feed(spark: SparkSession, root: str, starting_offsets: str = "earliest",
+               files_per_batch: int | None = None) -> DataFrame:
+    """The feed table under ``root`` as a stream (a file source standing in for the broker).
+
+    The table may be one file or a folder of part files; ``files_per_batch`` bounds what one micro-batch reads.
+    """
+    options = {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else {}
+    path = f"{root.rstrip('/')}/{FEED_TABLE}"
+    if not is_folder(spark, path):
+        path, options["pathGlobFilter"] = root, FEED_TABLE
+    return read_feed_stream(spark, path, starting_offsets=starting_offsets, options=options)
 
 
 def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete",
-              spread_over: int | None = None) -> DataFrame:
-    """Run the pulse over a feed stream into ``work``; return the final rows."""
+              spread_over: int | None = None, trigger: dict | None = None) -> DataFrame:
+    """Run the pulse over a feed stream into ``work``; return the final rows.
+
+    ``trigger`` keeps it running, such as ``{"processingTime": "10 seconds"}``; by default it stops when the feed is drained.
+    """
     result = pulse(sliding_sentiment(decode_feed(feed), spread_over=spread_over), baseline)
-    run_to_table(result, f"{work}/table", f"{work}/checkpoint", mode=mode, snapshot_dir=f"{work}/snapshot")
+    run_to_table(result, f"{work}/table", f"{work}/checkpoint", mode=mode, snapshot_dir=f"{work}/snapshot", trigger=trigger)
     return current_rows(spark, f"{work}/table", mode)
 
 

@@ -107,15 +107,15 @@ def _zone_sentiment(spark: SparkSession, root: str, city: str, centres, by_month
     )
     if by_month:
         venue = venue.where(F.col("year_month").isNotNull())
-    venue = skewed_join(venue, zoned_biz, "business_id")
+    venue = skewed_join(spread(venue), zoned_biz, "business_id")
     stay = ops.ensure_column(table(spark, root, "stay_reviews")).select(
         "listing_id", F.col("comments").alias("text"), year_month(F.col("date")).alias("year_month")
     )
-    stay = skewed_join(stay, zoned_lst, "listing_id")
+    stay = skewed_join(spread(stay), zoned_lst, "listing_id")
     keys = ["zone_id", "year_month"] if by_month else ["zone_id"]
 
     def per_zone(rows: DataFrame, avg_name: str, count_name: str) -> DataFrame:
-        scored = add_sentiment(spread(rows), "text")
+        scored = add_sentiment(rows, "text")
         return scored.groupBy(*keys).agg(F.avg("sentiment").alias(avg_name), F.count("*").alias(count_name))
 
     joined = per_zone(venue, "venue_avg_sentiment", "venue_review_count").join(

@@ -45,7 +45,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (an upper bound without CBO)."""
+    """Catalyst's size estimate of ``df`` (file sizes as stored, so rows in memory can be several times larger)."""
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size if isinstance(size, int) else size.toString())
 
@@ -60,14 +60,24 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> Dat
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer partitions than cores.
+    """Round-robin the scan ``df`` over the cluster when it is too small to give every core a split.
 
     Costly per-row work (text scoring) on a small file would otherwise run in
     one task.  A large input already has many splits and is left unchanged,
-    so no shuffle is added at scale.
+    so no shuffle is added at scale.  The size comes from the plan, so no job
+    runs; call this on a scan, before any join.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df.repartition(target) if estimated_bytes(df) < target * split else df
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, in any file system that Spark reads."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(files.exists(hpath) and files.getFileStatus(hpath).isDirectory())
 
 
 _MADE_HERE: set[str] = set()

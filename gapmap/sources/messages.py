@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
+    ArrayType, BinaryType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 from gapmap.functions.values import parse_event_time
@@ -50,9 +50,20 @@ DECODED_COLUMNS = [
 def decode_message(value: Column) -> Column:
     """Bytes -> JSON -> the declared fields, by exact key.
 
-    A value that is not a complete JSON object gives null in every field.
+    A value that is not exactly one complete JSON object gives null in every field.
     """
-    return F.from_json(value.cast("string"), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    return one_object(value.cast("string"), MESSAGE_SCHEMA)
+
+
+def one_object(text: Column, schema: StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else; null otherwise.
+
+    Read as the only item of a list, an object followed by anything is malformed or not alone.  Single quotes and
+    texts such as ``NaN`` for numbers are not JSON.
+    """
+    strict = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), strict)
+    return F.when(text.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(items) == 1), items[0])
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from gapmap.session import partition_values_as_text
+from gapmap.sources.messages import one_object
 from gapmap.sources.tables import VENUE_ENTITIES
 
 # Declared schema of venue reviews as JSON lines: no inference pass over the data.
@@ -73,12 +74,12 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | N
 def parse_declared(line, schema: StructType) -> list:
     """Fields of a JSON-object line by exact key, each null unless its value has the declared type.
 
-    Numbers come from ``from_json`` (which rejects strings for numeric
+    Numbers come from ``one_object`` (which rejects strings for numeric
     fields); a string field keeps its value only when the JSON value is a
     string, since ``from_json`` would turn a number or object into text.
     """
-    parsed = F.from_json(line, schema, {"mode": "PERMISSIVE"})
-    variant = F.try_parse_json(line)
+    parsed = one_object(line, schema)
+    variant = F.when(parsed.isNotNull(), F.try_parse_json(line))
     cols = []
     for f in schema.fields:
         if isinstance(f.dataType, StringType):
@@ -100,12 +101,15 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_folders_text(spark: SparkSession, path: str, folder_col: str) -> DataFrame:
-    """Text lines written one folder per ``folder_col`` value, with that value as a string column."""
+    """Text lines written one folder per ``folder_col`` value, with that value as a string column.
+
+    Folders can't tell an empty value from null; it comes back empty.
+    """
     with partition_values_as_text(spark):
         lines = spark.read.option("basePath", path).text(path)
     if folder_col not in lines.columns:
         lines = lines.withColumn(folder_col, F.lit(None).cast("string"))
-    return lines.select("value", F.col(folder_col).cast("string").alias(folder_col))
+    return lines.select("value", F.coalesce(F.col(folder_col).cast("string"), F.lit("")).alias(folder_col))
 
 
 def read_entity(spark: SparkSession, root: str, name: str, schema: StructType | str | None = None) -> DataFrame:
@@ -152,6 +156,7 @@ def entity_files(spark: SparkSession, root: str, entities=VENUE_ENTITIES) -> Dat
     for p in parts[1:]:
         found = found.unionByName(p)
     relative = F.regexp_replace(F.col("file_path"), r"^.*?" + _escape(root) + "/", "")
+    relative = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))  # the scan gives paths as addresses
     found = found.select("entity", relative.alias("path"), F.col("records").cast("bigint"))
     expected = spark.createDataFrame([(e,) for e in entities], "entity string")
     missing = expected.join(found, "entity", "left_anti").select(

@@ -13,58 +13,30 @@ or state may hold a third of the rows) over several tasks.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gapmap.session import partition_values_as_text, replace_mode
 
-# Above this many values, per-value counts are read back from the written files instead of observed.
-MAX_OBSERVED_VALUES = 500
 
-
-def _observed(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"write_{uuid.uuid4().hex[:8]}")
-    return df.observe(obs, *[expr.alias(name) for name, expr in metrics.items()]), obs
-
-
-def _metrics(count_col: str | None, values: Sequence[str] | None) -> dict[str, Column]:
-    metrics = {"__rows": F.count(F.lit(1))}
-    if count_col is not None and values is not None and len(values) <= MAX_OBSERVED_VALUES:
-        metrics.update({f"v{i}": F.count_if(F.col(count_col) == F.lit(v)) for i, v in enumerate(values)})
-    return metrics
-
-
-def _observed_rows(obs: Observation) -> dict:
-    """The observed metrics, or an empty dict when the optimiser removed the observed plan (empty input)."""
+def _write_counted(df: DataFrame, folders: Sequence[str], write: Callable[[DataFrameWriter], None], path: str) -> int:
+    """Write ``df`` to a new ``path``, one folder per value of ``folders``; rows written."""
+    balanced = df.hint("rebalance", *folders) if folders else df
+    counted = Observation(f"write_{uuid.uuid4().hex[:8]}")
+    writer = balanced.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(replace_mode(df.sparkSession, path))
+    write(writer.partitionBy(*folders) if folders else writer)
     try:
-        return dict(obs.get)
-    except Exception:
-        return {}
+        return int(counted.get["rows"])
+    except (KeyError, Py4JJavaError):  # the optimiser drops the plan of an input that it knows to be empty
+        return 0
 
 
-def _per_value(got: dict, values: Sequence[str] | None) -> dict[str, int] | None:
-    if values is None or len(values) > MAX_OBSERVED_VALUES:
-        return None
-    return {v: int(got.get(f"v{i}", 0)) for i, v in enumerate(values)}
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  count_col: str | None = None, values: Sequence[str] | None = None) -> tuple[int, dict | None]:
-    """Write ``df`` to a new ``path`` as Parquet partitioned by ``partition_by``.
-
-    Returns the rows written and, for a bounded list of ``values`` of
-    ``count_col``, the rows written for each value.
-    """
-    balanced = df.hint("rebalance", *partition_by) if partition_by else df
-    data, obs = _observed(balanced, _metrics(count_col, values))
-    writer = data.write.mode(replace_mode(df.sparkSession, path))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    got = _observed_rows(obs)
-    return int(got.get("__rows", 0)), _per_value(got, values)
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` to a new ``path`` as Parquet partitioned by ``partition_by``; rows written."""
+    return _write_counted(df, partition_by, lambda writer: writer.parquet(path), path)
 
 
 def json_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -73,31 +45,24 @@ def json_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def write_lines(lines: DataFrame, path: str, folder_col: str | None = None,
-                values: Sequence[str] | None = None) -> tuple[int, dict | None]:
-    """Write the ``value`` column to a new ``path`` as text lines, one folder per ``folder_col`` value.
+def write_lines(lines: DataFrame, path: str, folder_col: str | None = None) -> int:
+    """Write the ``value`` column to a new ``path`` as text lines, one folder per ``folder_col`` value; lines written.
 
     Folders are named by the true value (Spark escapes ``/`` and other special
     characters), so values that would sanitise alike stay apart.
     """
-    balanced = lines.hint("rebalance", folder_col) if folder_col else lines
-    data, obs = _observed(balanced, _metrics(folder_col, values))
-    writer = data.write.mode(replace_mode(lines.sparkSession, path))
-    if folder_col:
-        writer = writer.partitionBy(folder_col)
-    writer.text(path)
-    got = _observed_rows(obs)
-    return int(got.get("__rows", 0)), _per_value(got, values)
+    return _write_counted(lines, [folder_col] if folder_col else [], lambda writer: writer.text(path), path)
 
 
 def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) -> DataFrame:
     """Rows per partition value of a written dataset, values read back as text.
 
+    Folders can't tell an empty value from null; it comes back empty.
     For Parquet only the file footers are read (a count needs no column).
     """
     with partition_values_as_text(spark):
         data = spark.read.option("basePath", path).format(fmt).load(path)
-    return data.groupBy(F.col(part_col).cast("string").alias("part")).agg(F.count("*").alias("rows"))
+    return data.groupBy(F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part")).agg(F.count("*").alias("rows"))
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:

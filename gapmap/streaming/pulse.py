@@ -79,22 +79,16 @@ def pulse(windows: DataFrame, baseline: DataFrame) -> DataFrame:
 def current_rows(spark: SparkSession, table_dir: str, mode: str, key: str = "window_start") -> DataFrame:
     """The result as of the last committed batch.
 
-    Every batch has its own folder.  In complete mode a batch holds the whole
-    result, so the newest batch is the answer; in update and append modes the
-    newest row of each key wins.
+    Only attempts recorded under ``commits`` count, one for each batch.  In complete mode a batch holds the whole
+    result, so only the newest batch is read; in update and append modes the newest row of each key wins.
     """
-    rows = spark.read.parquet(table_dir)
+    commits = spark.read.parquet(f"{table_dir}/commits").groupBy("batch").agg(F.min("attempt").alias("attempt"))
     if mode == "complete":
-        newest_batch = rows.agg(F.max("batch_id")).first()[0]
-        return rows.where(F.col("batch_id") == F.lit(newest_batch)).drop("batch_id")
-    newest = Window.partitionBy(key).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch_id")
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    jvm = spark._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return bool(marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker))
+        newest = commits.orderBy(F.desc("batch")).first()
+        return spark.read.parquet(f"{table_dir}/rows/batch={newest.batch}/attempt={newest.attempt}")
+    rows = spark.read.parquet(f"{table_dir}/rows").join(F.broadcast(commits), ["batch", "attempt"], "left_semi")
+    newest = Window.partitionBy(key).orderBy(F.desc("batch"))
+    return rows.withColumn("_rank", F.row_number().over(newest)).where("_rank = 1").drop("_rank", "batch", "attempt")
 
 
 def run_to_table(
@@ -108,23 +102,22 @@ def run_to_table(
 ) -> None:
     """Run ``result`` until the available input is processed (or per ``trigger``).
 
-    Each micro-batch goes to its own folder ``batch_id=<n>``.  A batch
-    replayed after a failure is skipped when its folder already holds a
-    committed write (``_SUCCESS``); otherwise it is written there (an
-    uncommitted attempt leaves only hidden temporary files), so restarts from
-    the checkpoint neither lose nor double rows and nothing is deleted.  Each
-    snapshot goes to a fresh folder ``batch_id=<n>-<attempt>`` in
-    ``snapshot_dir``; the newest complete one is the current result.
+    Every attempt at a micro-batch writes a folder of its own and is then
+    recorded in one small file.  An attempt that died before that is never
+    read, whatever files it left, and of two recorded attempts at one batch
+    one counts, so restarts neither lose nor double rows and nothing is
+    deleted.  Each snapshot goes to a fresh folder in ``snapshot_dir``; the
+    newest complete one is the current result.
     """
     spark = result.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{table_dir}/batch_id={batch_id}"
-        if not _committed(spark, folder):
-            batch.write.mode("append").parquet(folder)
+        attempt = f"a{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{table_dir}/rows/batch={batch_id}/attempt={attempt}")
+        record = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"))
+        record.coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
         if snapshot_dir is not None:
-            attempt = uuid.uuid4().hex[:8]
-            write_csv_snapshot(current_rows(spark, table_dir, mode, key), f"{snapshot_dir}/batch_id={batch_id}-{attempt}")
+            write_csv_snapshot(current_rows(spark, table_dir, mode, key), f"{snapshot_dir}/batch={batch_id}-{attempt}")
 
     query = (
         result.writeStream.outputMode(mode)

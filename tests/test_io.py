@@ -53,8 +53,9 @@ def test_city_folders_keep_true_names_apart(spark):
     folder = tempfile.mkdtemp(prefix="lines-") + "/out"
     df = spark.createDataFrame([("a/b", "x"), ("a_b", "y"), ("a_b", "z"), ("A B", "w")], "city string, v string")
     lines = df.select("city", writers.json_line(df, ["v"]).alias("value"))
-    total, per = writers.write_lines(lines, folder, "city", ["a/b", "a_b", "A B"])
-    assert total == 4 and per == {"a/b": 1, "a_b": 2, "A B": 1}
+    assert writers.write_lines(lines, folder, "city") == 4
+    counts = writers.partition_counts(spark, folder, "text", "city").collect()
+    assert {r.part: r.rows for r in counts} == {"a/b": 1, "a_b": 2, "A B": 1}
     back = readers.read_folders_text(spark, folder, "city")
     got = sorted((r.city, json.loads(r.value)["v"]) for r in back.collect())
     assert got == [("A B", "w"), ("a/b", "x"), ("a_b", "y"), ("a_b", "z")]
@@ -185,8 +186,7 @@ def test_entity_parquet_reads_back_with_partition_column(spark, sf001):
         out = tempfile.mkdtemp(prefix=f"parquet-{name}-") + "/data"
         df = with_partition_column(spark.read.parquet(f"{sf001}/{table_name}.parquet"), name)
         part = PARTITION_SPECS[name]
-        total, _ = writers.write_parquet(df, out, [part])
-        assert total == df.count()
+        assert writers.write_parquet(df, out, [part]) == df.count()
         previous = spark.conf.get("spark.sql.sources.partitionColumnTypeInference.enabled")
         spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
         try:
