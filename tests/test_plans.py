@@ -30,7 +30,7 @@ def test_city_filter_reaches_the_scan(spark, sf001):
 
 def test_spread_only_widens_narrow_inputs(spark):
     cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    wide = spark.range(0, 10**9, numPartitions=cores * 2)  # 8 GB: a full split for every core and more
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == cores
