@@ -71,18 +71,18 @@ class Encoder:
         """The number of each word, given by its hash; unknown words are tokenised and remembered."""
         if len(self.hashes) > REMEMBERED:
             self._forget()
-        known = np.isin(hashes, self.hashes, assume_unique=True)
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
         if not known.all():
             new = [data[a:b].tobytes().decode() for a, b in zip(start[~known].tolist(), stop[~known].tolist())]
             sizes, ids = [], [self.ids]
-            for at in range(0, len(new), _AT_ONCE):
-                found = [x.ids for x in self.tokenizer.encode_batch_fast(new[at:at + _AT_ONCE], add_special_tokens=False)]
+            for i in range(0, len(new), _AT_ONCE):
+                found = [x.ids for x in self.tokenizer.encode_batch_fast(new[i:i + _AT_ONCE], add_special_tokens=False)]
                 sizes += map(len, found)
                 ids.append(np.array([i for x in found for i in x], np.uint32))
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
             self.ids = np.concatenate(ids)
             number = np.arange(len(self.hashes), len(self.hashes) + len(new))
-            hashes_now, numbers_now = np.append(self.hashes, hashes[~known]), np.append(self.number, number)
-            order = np.argsort(hashes_now)
-            self.hashes, self.number = hashes_now[order], numbers_now[order]
+            self.number = np.insert(self.number, at[~known], number)
+            self.hashes = np.insert(self.hashes, at[~known], hashes[~known])
         return self.number[np.searchsorted(self.hashes, hashes)]
