@@ -36,9 +36,7 @@ def _signed(lines: DataFrame) -> DataFrame:
     """``(line, bands)`` of distinct lines ``(line, plain)``."""
     shingles = lines.select("line", F.explode(F.regexp_extract_all("plain", F.lit(SHINGLE), F.lit(1))).alias("shingle"))
     hashed = shingles.select("line", F.xxhash64("shingle").alias("h"))
-    # The smallest hash after flipping fixed bits is the hash nearest to a fixed point: one permutation for each point.
-    points = [(0x9E3779B97F4A7C15 * (i + 1)) % (1 << 63) for i in range(BANDS * BAND_VALUES)]
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(f"m{i}") for i, x in enumerate(points)]
+    least = [F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_VALUES)]
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_VALUES + i}" for i in range(BAND_VALUES))) for b in range(BANDS)]
     return hashed.groupBy("line").agg(*least).select("line", F.array(*bands).alias("bands"))
 
@@ -46,12 +44,16 @@ def _signed(lines: DataFrame) -> DataFrame:
 def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
     """Links ``(a, b)`` between similar lines of distinct lines ``(line, plain)``.
 
-    In each band, lines are compared with the first line of their group only, so a group gives one candidate pair for
-    each line, however large it is; ten bands group the lines anew.
+    In each band, lines are compared with up to four lines of their group only, so a group gives at most four candidate pairs
+    for each line, however large it is; ten bands group the lines anew.
     """
     banded = written(_signed(lines), "lines").select("line", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("line").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = banded.join(heads.drop("n"), "band").where("line != head").select(F.col("head").alias("a"), F.col("line").alias("b")).distinct()
+    # The lines at both ends of two orders. In groups of up to three lines, all pairs are among the candidates.
+    other = F.struct(F.xxhash64("line"), "line")
+    ends = [F.min("line"), F.max("line"), F.min(other)["line"], F.max(other)["line"]]
+    heads = banded.groupBy("band").agg(F.array_distinct(F.array(*ends)).alias("heads")).where(F.size("heads") > 1)
+    pairs = banded.join(heads, "band").select("line", F.explode("heads").alias("head")).where("line != head")
+    pairs = pairs.select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct()
     pairs = written(pairs, "lines")
     shingles = F.array_distinct(F.regexp_extract_all("plain", F.lit(SHINGLE), F.lit(1)))
     paired = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()

@@ -241,6 +241,25 @@ def test_one_of_each_group_of_similar_lines_stays(spark):
     assert left == {1: rows[0][1], 2: "\nanother line", 3: "", 4: None, 5: ""}
 
 
+def test_similar_lines_are_linked_whatever_else_shares_their_bands(spark):
+    # Made-up lines: families with one stem and ends of their own, so many are similar to some of their family only.
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=7))
+    lines = []
+    for _ in range(150):
+        stem = [word() for _ in range(24)]
+        for _ in range(4):
+            cut = rng.randrange(7)
+            lines.append(" ".join(stem[cut:] + [word() for _ in range(rng.randrange(4))]))
+    sets = [set(re.findall(line_dedup.SHINGLE, x)) for x in lines]
+    similar = {(i, j) for i in range(len(lines)) for j in range(i) if 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j])}
+    links = line_dedup.line_links(spark.createDataFrame(list(enumerate(lines)), "line long, plain string"))
+    assert {(max(r), min(r)) for r in links.collect()} <= similar
+    group = {r.node: r.component for r in connected_components(links).collect()}
+    found = sum(group.get(i, i) == group.get(j, j) for i, j in similar)
+    assert len(similar) > 200 and found >= 0.98 * len(similar)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
