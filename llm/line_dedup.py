@@ -48,11 +48,14 @@ def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
     for each line, however large it is; ten bands group the lines anew.
     """
     banded = written(_signed(lines), "lines").select("line", F.explode("bands").alias("band"))
+    # Most bands hold one line; only a count of them moves, and the others are few enough to store.
+    several = banded.groupBy("band").count().where("count > 1").select("band")
+    shared = written(banded.join(several, "band"), "lines")
     # The lines at both ends of two orders. In groups of up to three lines, all pairs are among the candidates.
     other = F.struct(F.xxhash64("line"), "line")
     ends = [F.min("line"), F.max("line"), F.min(other)["line"], F.max(other)["line"]]
-    heads = banded.groupBy("band").agg(F.array_distinct(F.array(*ends)).alias("heads")).where(F.size("heads") > 1)
-    pairs = banded.join(heads, "band").select("line", F.explode("heads").alias("head")).where("line != head")
+    heads = shared.groupBy("band").agg(F.array_distinct(F.array(*ends)).alias("heads"))
+    pairs = shared.join(heads, "band").select("line", F.explode("heads").alias("head")).where("line != head")
     pairs = pairs.select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct()
     pairs = written(pairs, "lines")
     shingles = F.array_distinct(F.regexp_extract_all("plain", F.lit(SHINGLE), F.lit(1)))
