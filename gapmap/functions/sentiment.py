@@ -9,20 +9,24 @@ rounded to 4 places.
 Everything is built from Spark higher-order functions over the token array, so
 scoring runs inside the JVM for batch and streaming plans alike, with no Python
 worker round trip.  The lexicon is a parameter: ``DEFAULT_LEXICON`` is a small
-one of our own on VADER's -4..+4 scale; ``load_lexicon`` reads the full
-published lexicon file when scores must equal the standard analyser.  Multi-word
-idioms and emoji descriptions are not handled.
+one on VADER's -4..+4 scale; ``load_lexicon`` reads the full published
+lexicon file when scores must equal the standard analyser.  A lexicon may also
+hold phrases and emoji, which then count as one word each; ``with_named_emoji``
+adds the emoji whose names hold words of the lexicon.
 """
 
 from __future__ import annotations
 
 import math
+import re
+import sys
+import unicodedata
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapmap.functions.text import WHITE_SPACE, clean_text
+from gapmap.functions.text import NON_WHITE_SPACE, WHITE_SPACE, clean_text
 
 # Rule constants of the VADER method: booster step, capitals step, negation
 # factor, the normalisation constant and the punctuation steps.
@@ -34,7 +38,7 @@ EXCLAMATION_STEP = 0.292
 QUESTION_STEP = 0.18
 QUESTION_CAP = 0.96
 
-# Our own small lexicon: word -> mean valence on the -4..+4 scale.
+# A small lexicon of common review words: word -> mean valence on the -4..+4 scale.
 DEFAULT_LEXICON: dict[str, float] = {
     "amazing": 2.8, "awesome": 3.1, "beautiful": 2.9, "best": 3.2, "clean": 1.7,
     "comfortable": 1.5, "cozy": 1.9, "delicious": 2.7, "enjoy": 2.2, "enjoyed": 2.3,
@@ -83,20 +87,65 @@ MAX_LEXICON_ENTRIES = 20_000
 def load_lexicon(spark: SparkSession, path: str) -> dict[str, float]:
     """Read a lexicon file of ``token<TAB>mean valence[<TAB>...]`` lines.
 
-    The lexicon is a bounded dimension (the published one has about 7,500
-    entries); it is checked against ``MAX_LEXICON_ENTRIES`` before it reaches
-    the driver.
+    Lines without a number in second place are skipped.
     """
     parts = F.split(F.col("value"), "\t")
-    lex = (
-        spark.read.text(path)
-        .select(F.trim(F.get(parts, 0)).alias("token"), F.get(parts, 1).try_cast("double").alias("valence"))
-        .where(F.col("token").isNotNull() & (F.col("token") != "") & F.col("valence").isNotNull())
-    )
-    count = lex.count()
-    if count > MAX_LEXICON_ENTRIES:
-        raise ValueError(f"lexicon has {count} entries, more than {MAX_LEXICON_ENTRIES}")
-    return {r.token: r.valence for r in lex.collect()}
+    return lexicon_of(spark.read.text(path).select(F.get(parts, 0).alias("term"), F.get(parts, 1).try_cast("double").alias("valence")))
+
+
+def lexicon_of(terms: DataFrame) -> dict[str, float]:
+    """The lexicon held by the columns ``term`` and ``valence``; rows with a null or an empty term are skipped.
+
+    A lexicon is a bounded dimension (the published one has about 7,500
+    entries); more than ``MAX_LEXICON_ENTRIES`` rows raise instead of reaching
+    the driver.
+    """
+    terms = terms.select(F.trim("term").alias("term"), F.col("valence").cast("double").alias("valence"))
+    rows = terms.where("term != '' AND valence IS NOT NULL").limit(MAX_LEXICON_ENTRIES + 1).collect()
+    if len(rows) > MAX_LEXICON_ENTRIES:
+        raise ValueError(f"the lexicon has more than {MAX_LEXICON_ENTRIES} entries")
+    return {r.term: r.valence for r in rows}
+
+
+def with_named_emoji(lexicon: Mapping[str, float]) -> dict[str, float]:
+    """``lexicon`` and the emoji whose Unicode names hold words of it, each worth the sum of those words.
+
+    With "grinning" at 1.5, the emoji named GRINNING FACE is worth 1.5. Emoji that the lexicon lists keep their valence.
+    """
+    named = {}
+    for symbol in map(chr, range(0x2190, sys.maxunicode + 1)):
+        if unicodedata.category(symbol) == "So":
+            words = unicodedata.name(symbol, "").lower().split()
+            if value := sum(lexicon.get(word, 0.0) for word in words):
+                named[symbol] = value
+    return named | dict(lexicon)
+
+
+def _is_emoji(term: str) -> bool:
+    return not term.isascii() and not any(map(str.isalnum, term))
+
+
+# Private-use characters around a phrase of the lexicon found in a text.
+PHRASE_START, PHRASE_END = "\uE000", "\uE001"
+
+
+def _any_of(terms: list[str]) -> str:
+    """A pattern for any of ``terms``, longer ones first."""
+    return "(?:" + "|".join(re.escape(t) for t in sorted(terms, key=lambda t: (-len(t), t))) + ")"
+
+
+def _split_words(text: Column, lexicon: Mapping[str, float]) -> Column:
+    """The words of ``text``; phrases and emoji of the lexicon are one word each."""
+    phrases, emoji = [t for t in lexicon if " " in t], [t for t in lexicon if _is_emoji(t)]
+    if emoji:
+        text = F.regexp_replace(text, _any_of(emoji), " $0 ")
+    if not phrases:
+        return F.filter(F.split(text, f"{WHITE_SPACE}+"), lambda w: w != "")
+    marks = PHRASE_START + PHRASE_END
+    found = rf"(?iu)(?<![\p{{L}}\p{{N}}]){_any_of(phrases)}(?![\p{{L}}\p{{N}}])"
+    marked = F.regexp_replace(F.translate(text, marks, ""), found, f"{PHRASE_START}$0{PHRASE_END}")
+    word = f"(?:{PHRASE_START}[^{PHRASE_END}]*{PHRASE_END}|{NON_WHITE_SPACE})+"
+    return F.transform(F.regexp_extract_all(marked, F.lit(word), F.lit(0)), lambda w: F.translate(w, marks, ""))
 
 
 def _map_literal(entries: Mapping[str, float]) -> Column:
@@ -155,11 +204,15 @@ def add_sentiment(
 ) -> DataFrame:
     """Add ``out_col``: the compound score of ``text_col`` in [-1, 1], 4 places.
 
-    With ``clean`` the text is first normalised by ``clean_text``.  Null, empty
+    With ``clean`` the text is first normalised by ``clean_text``; phrases of
+    the lexicon are found only where single spaces part their words.  Null, empty
     or unscorable text scores 0.0.  Works on batch and streaming frames.
     """
     spark = df.sparkSession
-    lex = hashed_lookup(spark, lexicon if lexicon is not None else DEFAULT_LEXICON)
+    given = DEFAULT_LEXICON if lexicon is None else lexicon
+    # Terms match in any case; one that is listed in lower case goes before its other spellings.
+    terms = {t.lower(): given[t] for t in sorted(given, key=lambda t: (t == t.lower(), t))}
+    lex = hashed_lookup(spark, terms)
     boost = hashed_lookup(spark, BOOSTERS)
     negations = F.array(*[F.lit(w) for w in NEGATIONS])
 
@@ -179,7 +232,7 @@ def add_sentiment(
             _is_upper(word).alias("u"),
         )
 
-    words = F.filter(F.split(F.col(text_tmp), f"{WHITE_SPACE}+"), lambda w: w != "")
+    words = _split_words(F.col(text_tmp), terms)
     staged = df.withColumn(text_tmp, text).withColumn(
         items_tmp, F.transform(F.transform(words, strip_punct), item)
     )

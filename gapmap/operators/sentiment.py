@@ -8,6 +8,8 @@ partial row per task.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,14 +65,15 @@ def monthly_sentiment(scored: DataFrame, time_col: str, avg_name: str, count_nam
     )
 
 
-def stay_baseline(stay_reviews: DataFrame, listings: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+def stay_baseline(stay_reviews: DataFrame, listings: DataFrame, fraction: float = 0.1, seed: int = 42,
+                  lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Monthly lodging sentiment of a sample of reviews of known listings.
 
     The count is that of the sample, not scaled up.
     """
     sampled = sample_rows(ensure_column(stay_reviews, "comments", ""), fraction, seed)
     joined = reviews_of_listings(spread(sampled), listings)
-    scored = add_sentiment(joined, "text")
+    scored = add_sentiment(joined, "text", lexicon=lexicon)
     return monthly_sentiment(scored, "date", "airbnb_avg_sentiment", "airbnb_review_count")
 
 

@@ -8,6 +8,8 @@ dashboard views (latest window, history, trend, severity) read its final rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,23 +39,25 @@ def table_feed(spark: SparkSession, root: str, starting_offsets: str = "earliest
 
 
 def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete",
-              spread_over: int | None = None, trigger: dict | None = None) -> DataFrame:
+              spread_over: int | None = None, trigger: dict | None = None,
+              lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Run the pulse over a feed stream into ``work``; return the final rows.
 
     ``trigger`` keeps it running, such as ``{"processingTime": "10 seconds"}``; by default it stops when the feed is drained.
     """
-    result = pulse(sliding_sentiment(decode_feed(feed), spread_over=spread_over), baseline)
+    result = pulse(sliding_sentiment(decode_feed(feed), spread_over=spread_over, lexicon=lexicon), baseline)
     run_to_table(result, f"{work}/table", f"{work}/checkpoint", mode=mode, snapshot_dir=f"{work}/snapshot", trigger=trigger)
     return current_rows(spark, f"{work}/table", mode)
 
 
-def sentiment_pulse_stream(spark: SparkSession, root: str, starting_offsets: str = "earliest") -> DataFrame:
+def sentiment_pulse_stream(spark: SparkSession, root: str, starting_offsets: str = "earliest",
+                           lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Windowed venue sentiment against the lodging baseline, streamed from the feed table."""
     use_utc(spark)
-    baseline = stay_monthly_baseline(spark, root)
+    baseline = stay_monthly_baseline(spark, root, lexicon=lexicon)
     cores = spark.sparkContext.defaultParallelism
     feed = table_feed(spark, root, starting_offsets)
-    return run_pulse(spark, feed, baseline, run_dir(spark, "pulse"), spread_over=cores)
+    return run_pulse(spark, feed, baseline, run_dir(spark, "pulse"), spread_over=cores, lexicon=lexicon)
 
 
 def sliding_feed_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -7,11 +7,13 @@ lodging reviews count by their date.  Null, empty or unscorable text scores
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapmap.functions.labels import sentiment_gap, tourism_status
-from gapmap.functions.sentiment import add_sentiment
+from gapmap.functions.sentiment import add_sentiment, lexicon_of
 from gapmap.functions.values import parse_event_time, year_month
 from gapmap.operators import sentiment as ops
 from gapmap.operators import zones
@@ -20,31 +22,31 @@ from gapmap.session import spread, use_utc
 from gapmap.sources.tables import table
 
 
-def scored_reviews(spark: SparkSession, root: str) -> DataFrame:
+def scored_reviews(spark: SparkSession, root: str, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Venue reviews with a parsed event time ``ts`` and a ``sentiment`` score."""
     use_utc(spark)
     reviews = table(spark, root, "review").select("review_id", "text", parse_event_time(F.col("date")).alias("ts"))
-    return add_sentiment(spread(reviews), "text")
+    return add_sentiment(spread(reviews), "text", lexicon=lexicon)
 
 
-def sentiment_score(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_score(spark: SparkSession, root: str, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Compound score of every venue review and every lodging review, by source and id."""
     venue = add_sentiment(
         spread(table(spark, root, "review").select(F.lit("review").alias("source"), F.col("review_id").alias("id"), "text")),
-        "text",
+        "text", lexicon=lexicon,
     )
     stay = ops.ensure_column(table(spark, root, "stay_reviews"), "comments", "")
     stay = add_sentiment(
         spread(stay.select(F.lit("stay_review").alias("source"), F.col("id").cast("string").alias("id"),
                            F.col("comments").alias("text"))),
-        "text",
+        "text", lexicon=lexicon,
     )
     return venue.unionByName(stay).select("source", "id", "sentiment")
 
 
-def venue_monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def venue_monthly_sentiment(spark: SparkSession, root: str, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Mean score and number of venue reviews per calendar month."""
-    scored = scored_reviews(spark, root).where(F.col("ts").isNotNull())
+    scored = scored_reviews(spark, root, lexicon).where(F.col("ts").isNotNull())
     return ops.monthly_sentiment(scored, "ts", "venue_avg_sentiment", "venue_review_count")
 
 
@@ -61,7 +63,7 @@ def stay_reviews_of_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stay_monthly_baseline(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42,
-                          fallback_empty: bool = False) -> DataFrame:
+                          fallback_empty: bool = False, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Monthly lodging sentiment of a sample of reviews, cached for the stream join.
 
     A failure to read or score the lodging data raises, unless
@@ -69,7 +71,7 @@ def stay_monthly_baseline(spark: SparkSession, root: str, fraction: float = 0.1,
     """
     use_utc(spark)
     try:
-        baseline = ops.stay_baseline(table(spark, root, "stay_reviews"), table(spark, root, "listings"), fraction, seed)
+        baseline = ops.stay_baseline(table(spark, root, "stay_reviews"), table(spark, root, "listings"), fraction, seed, lexicon)
         baseline = baseline.cache()
         baseline.count()
         return baseline
@@ -79,23 +81,29 @@ def stay_monthly_baseline(spark: SparkSession, root: str, fraction: float = 0.1,
         return ops.empty_baseline(spark)
 
 
-def venue_vs_stay_monthly(spark: SparkSession, root: str) -> DataFrame:
+def venue_vs_stay_monthly(spark: SparkSession, root: str, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Venue and lodging sentiment month by month, with the gap and the tourism status."""
-    venue = venue_monthly_sentiment(spark, root).select(
+    venue = venue_monthly_sentiment(spark, root, lexicon).select(
         "year_month",
         F.col("venue_avg_sentiment").alias("yelp_avg_sentiment"),
         F.col("venue_review_count").alias("yelp_review_count"),
     )
-    stay = ops.stay_baseline(table(spark, root, "stay_reviews"), table(spark, root, "listings"), fraction=1.0)
+    stay = ops.stay_baseline(table(spark, root, "stay_reviews"), table(spark, root, "listings"), fraction=1.0, lexicon=lexicon)
     return ops.compare_months(venue, stay)
 
 
-def sliding_venue_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def lexicon_sentiment_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Venue and lodging sentiment month by month, scored by the words, phrases and emoji of the ``lexicon`` table."""
+    return venue_vs_stay_monthly(spark, root, lexicon_of(table(spark, root, "lexicon")))
+
+
+def sliding_venue_sentiment(spark: SparkSession, root: str, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Venue sentiment over 30-day windows sliding by one day, whole history."""
-    return ops.sliding_by_day(scored_reviews(spark, root), "ts", 30)
+    return ops.sliding_by_day(scored_reviews(spark, root, lexicon), "ts", 30)
 
 
-def _zone_sentiment(spark: SparkSession, root: str, city: str, centres, by_month: bool) -> DataFrame:
+def _zone_sentiment(spark: SparkSession, root: str, city: str, centres, by_month: bool,
+                    lexicon: Mapping[str, float] | None) -> DataFrame:
     grid = centres if centres is not None else zones.grid_centres()
     places = table(spark, root, "business").where(F.col("city") == city)
     zoned_biz = zones.assign_zones(places, grid).select("business_id", "zone_id").distinct()
@@ -115,7 +123,7 @@ def _zone_sentiment(spark: SparkSession, root: str, city: str, centres, by_month
     keys = ["zone_id", "year_month"] if by_month else ["zone_id"]
 
     def per_zone(rows: DataFrame, avg_name: str, count_name: str) -> DataFrame:
-        scored = add_sentiment(rows, "text")
+        scored = add_sentiment(rows, "text", lexicon=lexicon)
         return scored.groupBy(*keys).agg(F.avg("sentiment").alias(avg_name), F.count("*").alias(count_name))
 
     joined = per_zone(venue, "venue_avg_sentiment", "venue_review_count").join(
@@ -130,7 +138,7 @@ def _zone_sentiment(spark: SparkSession, root: str, city: str, centres, by_month
 
 
 def zone_sentiment_gap(spark: SparkSession, root: str, city: str = "Calder Springs",
-                       centres=None) -> DataFrame:
+                       centres=None, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Venue and lodging review sentiment per zone, their gap (lodging minus venue) and the tourism status.
 
     Reviews are joined to the zoned businesses of ``city`` and lodging reviews
@@ -141,18 +149,18 @@ def zone_sentiment_gap(spark: SparkSession, root: str, city: str = "Calder Sprin
     one side only keeps a row with nulls on the other.
     """
     use_utc(spark)
-    return _zone_sentiment(spark, root, city, centres, by_month=False)
+    return _zone_sentiment(spark, root, city, centres, by_month=False, lexicon=lexicon)
 
 
 def zone_sentiment_monthly(spark: SparkSession, root: str, city: str = "Calder Springs",
-                           centres=None) -> DataFrame:
+                           centres=None, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """The zone sentiment gap per calendar month: where lodging sentiment drifts from venue sentiment.
 
     Venue reviews count in the month of their event time (reviews without one
     drop out), lodging reviews in the month of their date.
     """
     use_utc(spark)
-    return _zone_sentiment(spark, root, city, centres, by_month=True)
+    return _zone_sentiment(spark, root, city, centres, by_month=True, lexicon=lexicon)
 
 
 # ---- reference SQL (DuckDB, tables as views under their names) -----------------------

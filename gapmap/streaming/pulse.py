@@ -19,6 +19,7 @@ resumes after its last committed batch.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ PULSE_COLUMNS = [
 
 
 def sliding_sentiment(decoded: DataFrame, size: str = "30 days", slide: str = "1 day",
-                      watermark: str = "2 hours", spread_over: int | None = None) -> DataFrame:
+                      watermark: str = "2 hours", spread_over: int | None = None,
+                      lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Windows ``[s, s + size)`` every ``slide`` with ``review_count`` and ``avg_sentiment``.
 
     Messages without an event time drop out; missing text scores 0 and counts.
@@ -46,7 +48,7 @@ def sliding_sentiment(decoded: DataFrame, size: str = "30 days", slide: str = "1
     timed = decoded.where(F.col("event_time").isNotNull())
     if spread_over:
         timed = timed.repartition(spread_over)
-    scored = add_sentiment(timed, "text")
+    scored = add_sentiment(timed, "text", lexicon=lexicon)
     windowed = (
         scored.withWatermark("event_time", watermark)
         .groupBy(F.window("event_time", size, slide))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gapmap.functions.sentiment import DEFAULT_LEXICON, add_sentiment
+from gapmap.functions.sentiment import DEFAULT_LEXICON, add_sentiment, lexicon_of, with_named_emoji
 from gapmap.functions.text import clean_text
+from gapmap.plans.sentiment import lexicon_sentiment_monthly, venue_vs_stay_monthly
 from plain_sentiment import clean, compound
 from support import odd_root
 
@@ -156,3 +157,39 @@ def test_zone_sentiment_monthly_sums_to_the_zone_totals(spark, sf001):
             assert r.stay == totals[r.zone_id].stay_review_count
             assert r.stay_total / r.stay == pytest.approx(totals[r.zone_id].stay_avg_sentiment, abs=1e-9)
     assert monthly.where("year_month is null and venue_review_count is not null").count() == 0
+
+
+# A made-up lexicon with phrases and emoji, and scores worked out by hand: s / sqrt(s * s + 15).
+PHRASES_AND_EMOJI = {"good": 2.0, "again": 1.0, "never again": -3.0, "not good": -1.0, "Naïve": -1.0, "😀": 1.0}
+
+
+@pytest.mark.parametrize("text, score", [
+    ("Never again, thanks", -0.6124),       # -3: the phrase, not its word "again"
+    ("the food was not good", -0.25),       # -1: the phrase, not a negated "good"
+    ("whatnot good", 0.4588),               # 2: phrases start and end at whole words
+    ("naïve food", -0.25),                  # terms match in any case
+    ("lunch😀😀, then home", 0.4588),        # 1 + 1: emoji count without spaces around them
+    ("a good lunch", 0.4588),   # private-use characters in a text are ignored
+    ("lunch then home", 0.0),
+])
+def test_phrases_and_emoji_count_as_words(spark, text, score):
+    df = spark.createDataFrame([(text,)], "text string")
+    assert add_sentiment(df, "text", lexicon=PHRASES_AND_EMOJI).first()["sentiment"] == score
+
+
+def test_emoji_are_worth_the_words_of_their_names():
+    lexicon = with_named_emoji({"grinning": 1.5, "crying": -2.0, "😿": 0.5})
+    assert lexicon["😀"] == 1.5 and lexicon["😢"] == -2.0 and lexicon["😿"] == 0.5 and "🍕" not in lexicon
+
+
+def test_lexicon_of_a_table_skips_empty_terms(spark):
+    rows = [("good", 2.0), (None, 1.0), (" ", 1.0), ("bad", None), (" not good ", -1.0)]
+    assert lexicon_of(spark.createDataFrame(rows, "term string, valence double")) == {"good": 2.0, "not good": -1.0}
+
+
+def test_monthly_comparison_uses_the_lexicon_table(spark, sf001):
+    rows = lexicon_sentiment_monthly(spark, sf001).collect()
+    plain = {r.year_month: r for r in venue_vs_stay_monthly(spark, sf001).collect()}
+    assert rows and {r.year_month for r in rows} == set(plain)
+    assert all(r.yelp_review_count == plain[r.year_month].yelp_review_count for r in rows)
+    assert any(r.yelp_avg_sentiment != plain[r.year_month].yelp_avg_sentiment for r in rows)
