@@ -16,9 +16,10 @@ from llm.storage import written, written_in_buckets
 #: Bands of a line's signature and values in each: a pair at a similarity of 0.75 is missed once in 250 times.
 BANDS, BAND_VALUES = 10, 3
 
-#: A shingle: twelve characters from the start of a word, or from any letter of a script that has no spaces.
-#: (Thai, Japanese and Chinese letters are given as ranges, which match faster than script names.)
-SHINGLE = r"(?s)(?:(?<!\S)|(?<=[\u0E00-\u0E7F\u3040-\u30FF\u4E00-\u9FFF]))(?=(\S.{0,11}))"
+#: Characters in a shingle; one begins at every character of a line. A shorter line is a shingle of its own.
+SHINGLE = 5
+#: Bytes of a character while shingles are cut: at a fixed width, each is found without reading the line before it.
+_WIDTH = 4
 
 
 def plain_line(line: Column) -> Column:
@@ -32,10 +33,37 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.select("doc", "at", plain_line(F.col("line")).alias("plain")).where("plain != ''")
 
 
+def _wide(line: Column) -> Column:
+    """A line's characters at a fixed width, as ``_starts`` and ``_shingle`` take them."""
+    return F.encode(line, "UTF-32")
+
+
+def _starts(wide: Column) -> Column:
+    last = F.greatest(F.octet_length(wide) - _WIDTH * SHINGLE, F.lit(0)) + 1
+    return F.sequence(F.lit(1), last, F.lit(_WIDTH))
+
+
+def _shingle(wide: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(wide, start, F.lit(_WIDTH * SHINGLE)))
+
+
+def _shingles(wide: Column) -> Column:
+    """The set of a line's shingles."""
+    return F.array_distinct(F.transform(_starts(wide), lambda start: _shingle(wide, start)))
+
+
+def _similar(one: Column, other: Column, similarity: float) -> Column:
+    """Whether two sets of shingles overlap by ``similarity`` of their union; sizes too different are told without a look inside."""
+    common = F.size(F.array_intersect(one, other))
+    sizes = F.least(F.size(one), F.size(other)) >= similarity * F.greatest(F.size(one), F.size(other))
+    return sizes & (common >= similarity * (F.size(one) + F.size(other) - common))
+
+
 def _signed(lines: DataFrame) -> DataFrame:
     """``(line, bands)`` of distinct lines ``(line, plain)``."""
-    shingles = lines.select("line", F.explode(F.regexp_extract_all("plain", F.lit(SHINGLE), F.lit(1))).alias("shingle"))
-    hashed = shingles.select("line", F.xxhash64("shingle").alias("h"))
+    wide = lines.select("line", _wide(F.col("plain")).alias("wide"))
+    starts = wide.select("line", "wide", F.explode(_starts(F.col("wide"))).alias("start"))
+    hashed = starts.select("line", _shingle(F.col("wide"), F.col("start")).alias("h"))
     least = [F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_VALUES)]
     bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_VALUES + i}" for i in range(BAND_VALUES))) for b in range(BANDS)]
     return hashed.groupBy("line").agg(*least).select("line", F.array(*bands).alias("bands"))
@@ -58,13 +86,11 @@ def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
     pairs = shared.join(heads, "band").select("line", F.explode("heads").alias("head")).where("line != head")
     pairs = pairs.select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct()
     pairs = written(pairs, "lines")
-    shingles = F.array_distinct(F.regexp_extract_all("plain", F.lit(SHINGLE), F.lit(1)))
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    sets = written(lines.join(paired, "line").select("line", F.transform(shingles, lambda x: F.xxhash64(x)).alias("set")), "lines")
-    both = (pairs.join(sets.select(F.col("line").alias("a"), F.col("set").alias("one")), "a")
-            .join(sets.select(F.col("line").alias("b"), F.col("set").alias("other")), "b"))
-    common = F.size(F.array_intersect("one", "other"))
-    return both.where(common >= similarity * (F.size("one") + F.size("other") - common)).select("a", "b")
+    texts = lines.select("line", _wide(F.col("plain")).alias("wide"))
+    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("wide").alias("one")), "a")
+            .join(texts.select(F.col("line").alias("b"), F.col("wide").alias("other")), "b"))
+    sets = both.select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("other")).alias("other"))
+    return sets.where(_similar(F.col("one"), F.col("other"), similarity)).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.75) -> DataFrame:

@@ -241,6 +241,15 @@ def test_one_of_each_group_of_similar_lines_stays(spark):
     assert left == {1: rows[0][1], 2: "\nanother line", 3: "", 4: None, 5: ""}
 
 
+def test_lines_are_compared_at_every_character(spark):
+    # Made-up lines: addresses that differ only late in their one word, and a line with one word changed.
+    names = ["annual-report-of-the-board", "map/of/rivers", "q?x=81&y=77", "Ünïcode😀😀"]
+    line = "every morning the old baker carries warm loaves down to the small harbour market"
+    rows = [*enumerate([f"https://example.com/{x}" for x in names]), (10, line), (11, line.replace("warm", "cold")), (12, "ab"), (13, "abc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {11: [0]}
+
+
 def test_similar_lines_are_linked_whatever_else_shares_their_bands(spark):
     # Made-up lines: families with one stem and ends of their own, so many are similar to some of their family only.
     rng = random.Random(5)
@@ -251,7 +260,7 @@ def test_similar_lines_are_linked_whatever_else_shares_their_bands(spark):
         for _ in range(4):
             cut = rng.randrange(7)
             lines.append(" ".join(stem[cut:] + [word() for _ in range(rng.randrange(4))]))
-    sets = [set(re.findall(line_dedup.SHINGLE, x)) for x in lines]
+    sets = [{x[i:i + 5] for i in range(len(x) - 4)} for x in lines]
     similar = {(i, j) for i in range(len(lines)) for j in range(i) if 4 * len(sets[i] & sets[j]) >= 3 * len(sets[i] | sets[j])}
     links = line_dedup.line_links(spark.createDataFrame(list(enumerate(lines)), "line long, plain string"))
     assert {(max(r), min(r)) for r in links.collect()} <= similar
