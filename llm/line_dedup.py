@@ -21,6 +21,9 @@ SHINGLE = 5
 #: Bytes of a character while shingles are cut: at a fixed width, each is found without reading the line before it.
 _WIDTH = 4
 
+#: Lines and bytes of text that a block of lines holds on average; lines are compared block by block.
+BLOCK_LINES, BLOCK_BYTES = 64, 1 << 20
+
 
 def plain_line(line: Column) -> Column:
     """A line without white space at its ends, in lower case."""
@@ -54,9 +57,10 @@ def _shingles(wide: Column) -> Column:
 
 def _similar(one: Column, other: Column, similarity: float) -> Column:
     """Whether two sets of shingles overlap by ``similarity`` of their union; sizes too different are told without a look inside."""
-    common = F.size(F.array_intersect(one, other))
-    sizes = F.least(F.size(one), F.size(other)) >= similarity * F.greatest(F.size(one), F.size(other))
-    return sizes & (common >= similarity * (F.size(one) + F.size(other) - common))
+    total, least = F.size(one) + F.size(other), F.least(F.size(one), F.size(other))
+    # common >= similarity * (total - common), asked first of the most that the sets can have in common
+    enough = lambda common: (1 + similarity) * common >= similarity * total
+    return enough(least) & enough(F.size(F.array_intersect(one, other)))
 
 
 def _signed(lines: DataFrame) -> DataFrame:
@@ -72,8 +76,9 @@ def _signed(lines: DataFrame) -> DataFrame:
 def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
     """Links ``(a, b)`` between similar lines of distinct lines ``(line, plain)``.
 
-    In each band, lines are compared with up to four lines of their group only, so a group gives at most four candidate pairs
-    for each line, however large it is; ten bands group the lines anew.
+    In each band, lines are first compared with up to four lines of their group, which links most groups of copies as a whole.
+    Where a group still falls into parts, all lines of different parts are compared, so that no two similar lines of a band
+    stay apart.
     """
     banded = written(_signed(lines), "lines").select("line", F.explode("bands").alias("band"))
     # Most bands hold one line; only a count of them moves, and the others are few enough to store.
@@ -86,11 +91,40 @@ def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
     pairs = shared.join(heads, "band").select("line", F.explode("heads").alias("head")).where("line != head")
     pairs = pairs.select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct()
     pairs = written(pairs, "lines")
-    texts = lines.select("line", _wide(F.col("plain")).alias("wide"))
-    both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("wide").alias("one")), "a")
-            .join(texts.select(F.col("line").alias("b"), F.col("wide").alias("other")), "b"))
-    sets = both.select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("other")).alias("other"))
-    return sets.where(_similar(F.col("one"), F.col("other"), similarity)).select("a", "b")
+    both = (pairs.join(lines.select(F.col("line").alias("a"), F.col("plain").alias("one")), "a")
+            .join(lines.select(F.col("line").alias("b"), F.col("plain").alias("other")), "b"))
+    wide = both.select("a", "b", _wide(F.col("one")).alias("one"), _wide(F.col("other")).alias("other"))
+    sets = wide.select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("other")).alias("other"))
+    links = written(sets.where(_similar(F.col("one"), F.col("other"), similarity)).select("a", "b"), "lines")
+    return links.union(_links_between_parts(lines, shared, links, similarity))
+
+
+def _links_between_parts(lines: DataFrame, shared: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between lines that share a band but are in different components of ``links``."""
+    large = shared.groupBy("band").count().where("count > 3").select("band")  # in smaller groups all pairs were compared
+    parts = shared.join(large, "band").join(connected_components(links), F.col("line") == F.col("node"), "left")
+    parts = parts.select("band", "line", F.coalesce("component", "line").alias("part"))
+    parts = written(parts.join(lines.select("line", F.octet_length("plain").alias("bytes")), "line"), "lines")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_LINES, F.sum("bytes") / BLOCK_BYTES))
+    apart = parts.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count(F.lit(1)).alias("n"),
+                                      F.bit_xor(F.xxhash64("line")).alias("content"), blocks.alias("blocks")).where("least != most")
+    apart = written(apart.groupBy("content", "n", "blocks").agg(F.min("band").alias("band")), "lines")  # bands of the same lines count once
+    dealt = parts.join(apart.select("band", "blocks"), "band").withColumn("block", F.pmod(F.xxhash64("line"), F.col("blocks")))
+    # Texts are joined last, so that they move once.
+    dealt = dealt.select("band", "blocks", "block", "line", "part").join(lines, "line").groupBy("band", "blocks", "block").agg(
+        F.collect_list(F.struct("line", "part", "plain")).alias("lines"))
+    wide = lambda lines: F.transform(lines, lambda x: F.struct(x["line"].alias("line"), x["part"].alias("part"), _wide(x["plain"]).alias("wide")))
+    with_set = lambda lines: F.transform(lines, lambda x: F.struct(x["line"].alias("line"), x["part"].alias("part"), _shingles(x["wide"]).alias("set")))
+    whole = dealt.where("blocks = 1").select(with_set(wide("lines")).alias("one")).select("one", F.col("one").alias("other"), F.lit(True).alias("same"))
+    # Larger groups have several blocks; each meets itself and those after it.
+    split = written(dealt.where("blocks > 1"), "lines")
+    met = split.select("band", F.col("lines").alias("one"), F.col("block").alias("mine"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
+    met = met.join(split.select("band", "block", F.col("lines").alias("other")), ["band", "block"])
+    met = whole.union(met.select(with_set(wide("one")).alias("one"), with_set(wide("other")).alias("other"), F.col("mine") == F.col("block")))
+    fresh = lambda x, y: (x["part"] != y["part"]) & (~F.col("same") | (x["line"] < y["line"]))
+    near = lambda x: F.filter("other", lambda y: fresh(x, y) & _similar(x["set"], y["set"], similarity))
+    pair = lambda x: F.transform(near(x), lambda y: F.struct(F.least(x["line"], y["line"]).alias("a"), F.greatest(x["line"], y["line"]).alias("b")))
+    return met.select(F.inline(F.flatten(F.transform("one", pair)))).distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.75) -> DataFrame:

@@ -269,6 +269,20 @@ def test_similar_lines_are_linked_whatever_else_shares_their_bands(spark):
     assert len(similar) > 200 and found >= 0.98 * len(similar)
 
 
+@pytest.mark.parametrize("block_lines", [64, 5])
+def test_clusters_that_share_a_band_are_all_linked(spark, block_lines, monkeypatch):
+    # Made-up licence lines: one stem, twenty clusters of three with an end of their own; one band holds them all.
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)  # small blocks split the group
+    signed = lambda lines: lines.select("line", F.array(F.lit(1).cast("long")).alias("bands"))
+    monkeypatch.setattr(line_dedup, "_signed", signed)
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    stem, ends = letters(40), [letters(40) for _ in range(20)]
+    lines = [(3 * i + j, f"{stem} {end} {j}") for i, end in enumerate(ends) for j in range(3)]
+    links = line_dedup.line_links(spark.createDataFrame(lines, "line long, plain string"))
+    assert {r.node: r.component for r in connected_components(links).collect()} == {i: i - i % 3 for i in range(60)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
