@@ -231,6 +231,20 @@ def test_main_text_skips_what_surrounds_the_article(spark):
         1: "A & B\none two three\nx < y", 2: "", 3: "first story", 4: "second story", 5: notice}
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ('<article><p class="notice">a<p>b<p>c</article>', ["b", "c"]),
+    ('<article><ul><li class="ad">a<ul><li>x</ul><li>b</ul><p>c</article>', ["b", "c"]),
+    ('<article><section><div class="ad">a</section><p>b</article>', ["b"]),
+    ('<article><div class="ad"><p>a<div>x</div>y</div>b</article>', ["b"]),
+    ('<article><table><tr><td class="ad">a<td>b<tr><td>c</table></article>', ["b", "c"]),
+    ('<article><h2 id="related-work">a</h2><section id="search-methods">b</section><p title="a hidden ad">c</article>', ["a", "b", "c"]),
+    ('<article><p class="big ad">a</p><p hidden>b</p><figure><img src=x><figcaption>c</figcaption></figure></article>', ["c"]),
+    ('<div class="ad">open<article><p>a <b>b<p>c</b> d</article>after', ["a b", "c d"]),
+])
+def test_only_what_surrounds_the_article_is_skipped(html, blocks):
+    assert page_blocks(html)[0] == blocks
+
+
 def test_one_of_each_group_of_similar_lines_stays(spark):
     line = "the quick brown fox jumps over the lazy dog and runs far away from every hunter in the big old forest tonight"
     rows = [(1, f"{line}\nown line one"), (2, f"  {line.upper()} \n\nanother line\nanother line"), (3, line + " again"), (4, None), (5, "")]
