@@ -228,7 +228,7 @@ def test_main_text_skips_what_surrounds_the_article(spark):
             (4, "http://h/4", f"<p>{notice}</p><p>second story</p>"), (5, "http://other/", f"<p>{notice}</p>")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.main_text for r in got} == {
-        1: "A & B\none two three\nx < y", 2: "", 3: "first story", 4: "second story", 5: notice}
+        1: "A & B\n\none two three\n\nx < y", 2: "", 3: "first story", 4: "second story", 5: notice}
 
 
 @pytest.mark.parametrize("html, blocks", [
