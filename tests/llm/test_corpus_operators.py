@@ -225,10 +225,20 @@ def test_main_text_skips_what_surrounds_the_article(spark):
     assert page_blocks(page)[0] == ["A & B", "one two three", "x < y"]
     notice = "this site uses small files to remember you and your visits"
     rows = [(1, "http://h/1", page), (2, "http://h/2", None), (3, "http://h/3", f"<p>{notice}</p><p>first story</p>"),
-            (4, "http://h/4", f"<p>{notice}</p><p>second story</p>"), (5, "http://other/", f"<p>{notice}</p>")]
+            (4, "http://h/4", f"<p>{notice}</p><p>second story</p>"),
+            (6, "http://h/6", f"<p>{notice}</p><p>third story</p>"), (5, "http://other/", f"<p>{notice}</p>")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.main_text for r in got} == {
-        1: "A & B\n\none two three\n\nx < y", 2: "", 3: "first story", 4: "second story", 5: notice}
+        1: "A & B\n\none two three\n\nx < y", 2: "", 3: "first story", 4: "second story", 5: notice, 6: "third story"}
+
+
+def test_copied_articles_and_quotations_stay_whole(spark):
+    story = "a long story that the same host serves at more than one address"
+    quoted = "he said that nobody had ever seen so many boats at once"
+    texts = [story, story, story, story, f"first {quoted} there", f"second {quoted} here"]
+    rows = [(i, f"http://h/{i}", f"<p>{t}</p>") for i, t in enumerate(texts)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.main_text for r in got} == dict(enumerate(texts))
 
 
 @pytest.mark.parametrize("html, blocks", [
