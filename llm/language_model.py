@@ -46,8 +46,8 @@ class _Tokens:
         return np.concatenate([g[i & chosen] for g, i in zip(self.grams, self.inside)])
 
 
-def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = 2,
-                weight: float = 500.0) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = 3,
+                weight: float = 200.0) -> DataFrame:
     """Score every text by an n-gram model of the rows where ``learn`` holds.
 
     Texts are lower-cased (A-Z only) and split at white space; the end of a text is a token of its own, so a null or

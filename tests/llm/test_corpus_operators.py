@@ -75,24 +75,27 @@ def test_repeated_rows_count_as_repeats(spark):
     assert [r.kept for r in rows] == ["", ""]
 
 
-def test_scores_follow_the_smoothed_counts(docs, texts):
+@pytest.mark.parametrize("order", [None, 2, 3])
+def test_scores_follow_the_smoothed_counts(docs, texts, order):
     tokens = {i: [*SPACED.findall(lower(t)), None] for i, t in texts.items()}
     learnt = {i for i in texts if i % 3}
-    one = Counter(w for i in learnt for w in tokens[i])
-    two = Counter(p for i in learnt for p in zip(tokens[i], tokens[i][1:]))
-    total = sum(one.values())
-    for r in score_texts(docs, F.col("doc_id") % 3 != 0, weight=7.0).collect():
+    longest = order or 3
+    seen = Counter(tuple(w[k:k + n]) for i in learnt for w in [tokens[i]] for n in range(1, longest + 1) for k in range(len(w) - n + 1))
+    total, types = sum(n for gram, n in seen.items() if len(gram) == 1), sum(len(gram) == 1 for gram in seen)
+    options = {"order": order} if order else {}
+    for r in score_texts(docs, F.col("doc_id") % 3 != 0, weight=7.0, **options).collect():
         unigram = score = 0.0
-        for k, w in enumerate(tokens[r.doc_id]):
-            chance = (one[w] + 1) / (total + len(one) + 1)
+        words = tokens[r.doc_id]
+        for k, w in enumerate(words):
+            chance = (seen[w,] + 1) / (total + types + 1)
             unigram += math.log10(chance)
-            if k:
-                before = tokens[r.doc_id][k - 1]
-                chance = (two[before, w] + 7 * chance) / (one[before] + 7)
+            for n in range(1, min(k, longest - 1) + 1):
+                before = tuple(words[k - n:k])
+                chance = (seen[*before, w] + 7 * chance) / (seen[before] + 7)
             score += math.log10(chance)
         assert r.unigram_score == pytest.approx(unigram) and r.score == pytest.approx(score)
-        assert (r.train_tokens, r.n_tokens) == (total, len(tokens[r.doc_id]))
-        assert r.n_known == sum(one[w] > 0 for w in tokens[r.doc_id])
+        assert (r.train_tokens, r.n_tokens) == (total, len(words))
+        assert r.n_known == sum(seen[w,] > 0 for w in words)
 
 
 def test_chances_after_a_word_add_up_to_one():
