@@ -1,8 +1,8 @@
 """Judging web addresses by rules, and by trust that flows between hosts where no rule applies.
 
 Pages that rules allow make their hosts trusted seeds, pages that rules block make them distrusted ones. Trust follows
-links by personalised PageRank, distrust goes against them: who links to blocked hosts is suspect. A host and its
-parent domain count as linked both ways.
+links by personalised PageRank, distrust goes against them: who links to blocked hosts is suspect, as far as its links lead
+to such hosts and however many others link there too. A host and its parent domain are tied and share both.
 """
 
 from __future__ import annotations
@@ -59,33 +59,43 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
 
 
 def host_links(pages: DataFrame, host: str, html: str) -> DataFrame:
-    """``(source, target, weight)``: links in the pages of a host to other hosts, and ties to the parent domain."""
+    """``(source, target, tie, weight)``: links in the pages of a host to other hosts, and ties to the parent domain."""
     address = F.explode(F.regexp_extract_all(html, F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?([a-z]+://[^\s"'>]+)"""), F.lit(1)))
     linked = pages.select(F.col(host).alias("source"), address.alias("url")).select("source", url_host(F.col("url")).alias("target"))
     hosts = pages.select(F.col(host).alias("source")).distinct()
     parents = hosts.select("source", F.regexp_extract("source", r"^[^.]+\.([^.]+\..+)$", 1).alias("target"))
     parents = parents.union(parents.select("target", "source"))
-    return linked.union(parents).where("source != '' and target != '' and source != target").groupBy("source", "target").agg(F.count(F.lit(1)).alias("weight"))
+    both = linked.withColumn("tie", F.lit(False)).union(parents.withColumn("tie", F.lit(True)))
+    both = both.where("source != '' and target != '' and source != target")
+    return both.groupBy("source", "target", "tie").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def spread_trust(seeds: DataFrame, links: DataFrame) -> DataFrame:
-    """``(host, trust, distrust)`` from seeds ``(host, trusted, blocked)`` in [0, 1] along ``(source, target, weight)``.
+    """``(host, trust, distrust)`` from seeds ``(host, trusted, blocked)`` in [0, 1] along ``(source, target, tie, weight)``.
 
-    One table holds both walks, distrust going against the links, so each round is one join.
+    Trust is split among the hosts that a host links to. Distrust over links is the mean of the hosts linked to, so it
+    doesn't shrink with the number of linkers; it counts if it exceeds what a host has by itself and by its ties.
+    One table holds both walks, so each round is one join.
     """
-    ways = links.select(F.lit(True).alias("good"), "source", "target", "weight").union(
-        links.select(F.lit(False), "target", "source", "weight"))
-    total = ways.groupBy("good", "source").agg(F.sum("weight").alias("total"))
-    ways = written(ways.join(total, ["good", "source"]).select("good", "source", "target", (F.col("weight") / F.col("total")).alias("share")), "url_trust")
+    # The weights of the host named by "whole" add up to one.
+    way = lambda good, source, target, linked, whole: (
+        F.lit(good).alias("good"), F.col(source).alias("source"), F.col(target).alias("target"), F.lit(linked).alias("linked"), "weight", F.col(whole).alias("whole"))
+    ways = (links.select(*way(True, "source", "target", False, "source"))
+            .union(links.where("tie").select(*way(False, "target", "source", False, "target")))
+            .union(links.where("not tie").select(*way(False, "target", "source", True, "source"))))
+    total = ways.groupBy("good", "linked", "whole").agg(F.sum("weight").alias("total"))
+    ways = ways.join(total, ["good", "linked", "whole"])
+    ways = written(ways.select("good", "source", "target", "linked", (F.col("weight") / F.col("total")).alias("share")), "url_trust")
     start = seeds.select(F.explode(F.array(
         F.struct(F.lit(True).alias("good"), F.col("host"), (F.col("trusted") * (1 - DAMPING)).alias("rank")),
         F.struct(F.lit(False).alias("good"), F.col("host"), (F.col("blocked") * (1 - DAMPING)).alias("rank")))).alias("s")).select("s.*")
-    start = written(start.where("rank > 0"), "url_trust")
-    ranks = start
+    start = written(start.where("rank > 0").withColumn("linked", F.lit(False)), "url_trust")
+    ranks = start.drop("linked")
+    total = lambda linked: F.coalesce(F.sum(F.when(F.col("linked") == linked, F.col("rank"))), F.lit(0.0))
     for i in range(1, ROUNDS + 1):
         passed = ranks.withColumnRenamed("host", "source").join(ways, ["good", "source"])
-        passed = passed.select("good", F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
-        ranks = start.union(passed).groupBy("good", "host").agg(F.sum("rank").alias("rank"))
+        passed = passed.select("good", F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"), "linked")
+        ranks = start.union(passed).groupBy("good", "host").agg(F.greatest(total(False), total(True)).alias("rank"))
         if i % 4 == 0:
             ranks = written(ranks, "url_trust")
     return ranks.groupBy("host").agg(F.coalesce(F.sum(F.when(F.col("good"), F.col("rank"))), F.lit(0.0)).alias("trust"),

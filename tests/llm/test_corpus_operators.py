@@ -222,6 +222,16 @@ def test_urls_follow_rules_then_trust(spark):
     assert got[6].distrust > got[7].distrust == 0
 
 
+def test_hosts_that_link_only_to_blocked_ones_are_blocked_however_many(spark):
+    page = lambda *hosts: "".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    linkers = {"two": ["bad.zz"] * 2, "many": ["worse.zz"] * 30, "mixed": ["bad.zz", "a.yy", "b.yy", "c.yy"]}
+    rows = [(1, "http://bad.zz/", ""), (2, "http://worse.zz/", ""), (3, "http://mixed.yy/", page(*linkers["mixed"]))]
+    rows += [(10 + i, f"http://fan{i}.yy/", page(h)) for i, h in enumerate(linkers["two"] + linkers["many"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = judge_urls(pages, rules=(UrlRule("block", "zz", "/"),)).collect()
+    assert {r.host for r in got if r.verdict == "allow"} == {"mixed.yy"}
+
+
 def test_main_text_skips_what_surrounds_the_article(spark):
     page = ('<title>t</title><nav>menu</nav><div class="ad">buy</div><article><h1>A &amp; B</h1><p>one <b>two</b>\n three<br>'
             '<p>x &lt; y<script>var a="<p>no</p>"</script><div id="comments"><p>me too</p></div></article><footer>f</footer>')
