@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapmap.session import run_dir
 from gapmap.sources.tables import table
 from llm.decontamination import find_benchmark_passages
 from llm.language_model import score_texts
@@ -18,6 +19,7 @@ from llm.quality import judge_quality
 from llm.repeated_passages import remove_repeated_passages
 from llm.secrets import BASE_RULES, find_secrets
 from llm.storage import written
+from llm.token_files import read_token_files, write_token_files
 from llm.url_trust import judge_urls
 
 #: Ids in a training sequence, and the id that ends a document.
@@ -100,3 +102,10 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Extract the main text of every page."""
     texts = extract_main_text(table(spark, root, "pages"))
     return texts.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents' ids, each ended by id 0, to token files and read them back; the ids appear as a checksum."""
+    path = run_dir(spark, "token_files")
+    write_token_files(table(spark, root, "documents"), path, tokenizer_file(), end=0)
+    return read_token_files(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

@@ -34,7 +34,8 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     at = at[before & after]
     text = np.searchsorted(offsets, at, "right")
     inside = (at - 2 >= offsets[text - 1]) & (at + 1 < offsets[text])
-    return np.unique(np.concatenate([offsets[:-1][np.diff(offsets) > 0], at[inside]]))
+    # Both are sorted and have nothing in common, so that the stable sort only merges them.
+    return np.sort(np.concatenate([offsets[:-1][np.diff(offsets) > 0], at[inside]]), kind="stable")
 
 
 class Encoder:
