@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +24,22 @@ _SOLID = (_BYTES > 32) & (_BYTES < 127)
 _TWO_BYTES = (_BYTES >= 0xC3) & (_BYTES < 0xE0)
 
 
+#: A-Z and a-z, and what else is printed in ASCII.
+_LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122)
+_SIGN = _SOLID & ~_LETTER
+
+#: One word of Latin letters with the space before it. The tokenizer takes it as a whole.
+_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|[\xC4-\xC8][\x80-\xBF])+").fullmatch
+#: The character that stands for each byte in a byte-level vocabulary: itself if it is printed, else one from 256 on.
+_PRINTED = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+_CHARACTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - {*_PRINTED}))}
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts can be cut without changing their tokens: at single spaces between two other characters.
+    """Where texts can be cut without changing their tokens: at single spaces between two other characters, and after a word.
 
-    Such a space always goes with the word after it. Characters that might be white space themselves are left uncut.
+    Such a space always goes with the word after it, and a word never goes with the sign or digit behind it. Characters that
+    might be white space themselves are left uncut.
     """
     at = np.flatnonzero(data == 32)
     at = at[(at >= 2) & (at < len(data) - 1)]
@@ -34,8 +48,11 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     at = at[before & after]
     text = np.searchsorted(offsets, at, "right")
     inside = (at - 2 >= offsets[text - 1]) & (at + 1 < offsets[text])
-    # Both are sorted and have nothing in common, so that the stable sort only merges them.
-    return np.sort(np.concatenate([offsets[:-1][np.diff(offsets) > 0], at[inside]]), kind="stable")
+    cut = np.zeros(len(data), bool)
+    cut[1:] = _LETTER[data[:-1]] & _SIGN[data[1:]]
+    cut[at[inside]] = True
+    cut[offsets[:-1][np.diff(offsets) > 0]] = True
+    return np.flatnonzero(cut)
 
 
 class Encoder:
@@ -75,15 +92,25 @@ class Encoder:
         at = np.searchsorted(self.hashes, hashes)
         known = np.append(self.hashes, np.uint64(0))[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
         if not known.all():
-            new = [data[a:b].tobytes().decode() for a, b in zip(start[~known].tolist(), stop[~known].tolist())]
+            new = [data[a:b].tobytes() for a, b in zip(start[~known].tolist(), stop[~known].tolist())]
             sizes, ids = [], [self.ids]
             for i in range(0, len(new), _AT_ONCE):
-                found = [x.ids for x in self.tokenizer.encode_batch_fast(new[i:i + _AT_ONCE], add_special_tokens=False)]
+                found = self._encoded(new[i:i + _AT_ONCE])
                 sizes += map(len, found)
-                ids.append(np.array([i for x in found for i in x], np.uint32))
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
             self.ids = np.concatenate(ids)
             number = np.arange(len(self.hashes), len(self.hashes) + len(new))
             self.number = np.insert(self.number, at[~known], number)
             self.hashes = np.insert(self.hashes, at[~known], hashes[~known])
         return self.number[np.searchsorted(self.hashes, hashes)]
+
+    def _encoded(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word. Plain words skip the tokenizer's search for the words in a text, which takes longer than their ids."""
+        merge, space = self.tokenizer.model.tokenize, chr(_CHARACTERS[32])
+        shown = lambda word: word.decode().replace(" ", space) if word.isascii() else word.decode("latin-1").translate(_CHARACTERS)
+        out = [[x.id for x in merge(shown(word))] if _WORD(word) else None for word in words]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, found in zip(rest, self.tokenizer.encode_batch_fast([words[i].decode() for i in rest], add_special_tokens=False)):
+            out[i] = found.ids
+        return out

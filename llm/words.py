@@ -192,3 +192,13 @@ def _ahead(x: np.ndarray, by: int) -> np.ndarray:
     if by < len(x):
         out[:len(x) - by] = x[by:]
     return out
+
+
+def word_values(words: Words) -> pa.LargeBinaryArray:
+    """The bytes of each word as one Arrow column."""
+    edges = np.zeros(len(words.data) + 1, np.int8)
+    edges[words.start] = 1
+    edges[words.end] -= 1  # where a text follows without a separator, a word begins as another one ends
+    ends = np.concatenate([[0], np.cumsum(words.end - words.start)])
+    inside = np.cumsum(edges, dtype=np.int8)[:-1].astype(bool)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(words.data[inside])])
