@@ -18,6 +18,7 @@ from llm.packing import place_pieces, token_pieces
 from llm.quality import judge_quality
 from llm.repeated_passages import remove_repeated_passages
 from llm.secrets import BASE_RULES, find_secrets
+from llm.source_divergence import audit_sources
 from llm.storage import written
 from llm.token_files import read_token_files, write_token_files
 from llm.url_trust import judge_urls
@@ -109,3 +110,8 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "token_files")
     write_token_files(table(spark, root, "documents"), path, tokenizer_file(), end=0)
     return read_token_files(spark, path).select(F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the sources of each language with each other, and list the terms that set each source apart."""
+    return audit_sources(table(spark, root, "documents"))

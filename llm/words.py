@@ -43,6 +43,8 @@ def _byte_table(separators: bytes) -> np.ndarray:
 SPACED = _byte_table(b" \t\n\x0b\x0c\r")
 #: Words are runs of digits, letters and non-ASCII characters.
 ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+#: Words are runs of letters and non-ASCII characters.
+LETTERS = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
