@@ -25,7 +25,7 @@ from llm.words import LETTERS, find_words, small_batches, word_values
 UNIT, SMOOTHING = 1_000_000_000, 5
 
 #: Sources that one task compares with each other, and rows that it takes of a language on average.
-TILE, SLICE_ROWS = 256, 500_000
+TILE, SLICE_ROWS = 256, 20_000
 
 
 def _counts(docs: DataFrame) -> DataFrame:
