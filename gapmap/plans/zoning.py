@@ -25,6 +25,7 @@ from gapmap.functions.numbers import round_half_away
 from gapmap.functions.values import checkin_count, parse_event_time, parse_price, year_month
 from gapmap.operators import models, zones
 from gapmap.operators.joins import skewed_join
+from gapmap.operators.nearby import on_globe, within
 from gapmap.session import run_dir, shared_dir, use_utc
 from gapmap.sources.readers import read_csv
 from gapmap.sources.tables import table
@@ -70,6 +71,23 @@ def business_checkins(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("business_id", "stars", "review_count", "checkin_count")
 
 
+def listing_nearby_demand(spark: SparkSession, root: str, radius_km: float = 1.0) -> DataFrame:
+    """Each located listing's revenue estimate beside the venues within walking distance: their number, stars, reviews and check-ins.
+
+    Repeated rows of a listing or a venue count once, repeated check-in rows each time. Listings without a venue nearby stay.
+    """
+    once = lambda df, key, *cols: df.groupBy(key).agg(F.min(F.struct(*cols)).alias("_row")).select(key, "_row.*")
+    listings = zones.priced_listings(on_globe(table(spark, root, "listings")))
+    listings = once(listings, "id", "latitude", "longitude", "est_monthly_revenue")
+    venues = once(on_globe(table(spark, root, "business")), "business_id", "latitude", "longitude", "stars", "review_count")
+    visits = table(spark, root, "checkin").groupBy("business_id").agg(F.sum(checkin_count(F.col("date"))).alias("checkins"))
+    venues = venues.join(visits, "business_id", "left").drop("business_id")
+    nearby = within(listings.select("id", "latitude", "longitude"), venues, radius_km).groupBy("id").agg(
+        F.count(F.lit(1)).alias("venues"), F.avg("stars").alias("avg_stars"),
+        F.sum("review_count").alias("reviews"), F.sum("checkins").alias("checkins"))
+    return listings.select("id", "est_monthly_revenue").join(nearby, "id", "left").fillna(0, ["venues", "reviews", "checkins"])
+
+
 # ---- points and zones -------------------------------------------------------------
 
 def city_points(spark: SparkSession, root: str, city: str = DEFAULT_CITY) -> DataFrame:
@@ -394,6 +412,22 @@ BUSINESS_CHECKINS_SQL = f"""
 SELECT b.business_id, b.stars, b.review_count, coalesce(c.checkin_count, 0) AS checkin_count
 FROM business b LEFT JOIN ({CHECKIN_COUNTS_SQL}) c USING (business_id)
 """
+LISTING_NEARBY_DEMAND_SQL = f"""
+WITH lodging AS (
+    SELECT DISTINCT id, latitude, longitude, {PRICE_CLEAN_SQL} * coalesce(reviews_per_month, 0) AS est_monthly_revenue FROM listings
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+), venue AS (
+    SELECT DISTINCT business_id, latitude, longitude, stars, review_count, checkins FROM business
+    LEFT JOIN (SELECT business_id, sum(checkin_count) AS checkins FROM ({CHECKIN_COUNTS_SQL}) GROUP BY 1) USING (business_id)
+    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+)
+SELECT l.id, l.est_monthly_revenue, count(v.business_id) AS venues, avg(v.stars) AS avg_stars,
+       CAST(coalesce(sum(v.review_count), 0) AS BIGINT) AS reviews, CAST(coalesce(sum(v.checkins), 0) AS BIGINT) AS checkins
+FROM lodging l LEFT JOIN venue v
+  ON 2 * 6371 * asin(sqrt(pow(sin(radians(l.latitude - v.latitude) / 2), 2)
+     + cos(radians(l.latitude)) * cos(radians(v.latitude)) * pow(sin(radians(l.longitude - v.longitude) / 2), 2))) <= 1
+GROUP BY l.id, l.est_monthly_revenue
+"""
 CITY_POINTS_SQL = f"""
 SELECT 'business' AS source, business_id AS id, latitude, longitude FROM business
 WHERE city = '{DEFAULT_CITY}' AND latitude IS NOT NULL AND longitude IS NOT NULL
