@@ -61,14 +61,18 @@ def centre_array(centres: Sequence[Centre]) -> Column:
     ])
 
 
-def nearest_zone(lat: Column, lon: Column, centres: Sequence[Centre]) -> Column:
-    """Zone id of the nearest centre in plain degrees; ties go to the least zone id."""
+def nearest_zone(lat: Column, lon: Column, centres: Sequence[Centre] | Column) -> Column:
+    """Zone id of the nearest centre in plain degrees; ties go to the least zone id.
+
+    Centres may also be an array column of ``(zone_id, lat, lon)``, so that rows can have centres of their own.
+    """
     def scored(c: Column) -> Column:
         dlat = lat - c["lat"]
         dlon = lon - c["lon"]
         return F.struct((dlat * dlat + dlon * dlon).alias("d"), c["zone_id"].alias("zone_id"))
 
-    return F.array_min(F.transform(centre_array(centres), scored))["zone_id"]
+    array = centres if isinstance(centres, Column) else centre_array(centres)
+    return F.array_min(F.transform(array, scored))["zone_id"]
 
 
 def assign_zones(df: DataFrame, centres: Sequence[Centre], lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -103,9 +107,9 @@ def priced_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand(business_zoned: DataFrame) -> DataFrame:
+def zone_demand(business_zoned: DataFrame, by: Sequence[str] = ("zone_id",)) -> DataFrame:
     """Per zone: business rows, mean stars, sum of reviews and of check-ins."""
-    return business_zoned.groupBy("zone_id").agg(
+    return business_zoned.groupBy(*by).agg(
         F.count("*").alias("total_businesses"),
         F.avg("stars").alias("avg_biz_stars"),
         F.sum("review_count").alias("total_biz_reviews"),
@@ -113,9 +117,9 @@ def zone_demand(business_zoned: DataFrame) -> DataFrame:
     )
 
 
-def zone_supply(listings_zoned: DataFrame) -> DataFrame:
+def zone_supply(listings_zoned: DataFrame, by: Sequence[str] = ("zone_id",)) -> DataFrame:
     """Per zone: distinct listings, mean nightly price and mean revenue estimate (nulls skipped)."""
-    return listings_zoned.groupBy("zone_id").agg(
+    return listings_zoned.groupBy(*by).agg(
         F.count_distinct("id").alias("airbnb_listing_count"),
         F.avg("price_clean").alias("avg_nightly_price"),
         F.avg("est_monthly_revenue").alias("avg_actual_revenue"),

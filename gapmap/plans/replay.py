@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapmap.operators.ordering import number_rows
-from gapmap.session import replace_mode, run_dir, use_utc
+from gapmap.session import run_dir, use_utc
 from gapmap.sources.messages import encode_message, send_time_text
 from gapmap.sources.tables import table
 
@@ -42,7 +42,7 @@ def publish(messages: DataFrame, sink: str, format: str = "text", options: dict
     if format == "kafka":
         ordered.select("value").write.format("kafka").options(**(options or {})).save()
     else:
-        ordered.select("value").write.mode(replace_mode(messages.sparkSession, sink)).format(format).options(**(options or {})).save(sink)
+        ordered.select("value").write.format(format).options(**(options or {})).save(sink)
 
 
 def review_replay_publish(spark: SparkSession, root: str, sent_at: dt.datetime = DEFAULT_SENT_AT) -> DataFrame:

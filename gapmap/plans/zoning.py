@@ -27,7 +27,7 @@ from gapmap.operators import models, zones
 from gapmap.operators.joins import skewed_join
 from gapmap.operators.nearby import on_globe, within
 from gapmap.session import run_dir, shared_dir, use_utc
-from gapmap.sources.readers import read_csv
+from gapmap.sources.readers import read_csv_snapshot
 from gapmap.sources.tables import table
 from gapmap.sources.writers import write_csv_snapshot
 
@@ -220,7 +220,7 @@ def result_csv_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Write the fixed-grid report as a one-file CSV snapshot and read that file back."""
     path = f"{run_dir(spark, 'zone_report')}/snapshot"
     investment_map(spark, root, centres=GRID, snapshot=path)
-    back = read_csv(spark, path, infer_schema=True)
+    back = read_csv_snapshot(spark, path)
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in (f.split() for f in REPORT_SCHEMA.split(", "))])
 
 

@@ -80,29 +80,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(files.exists(hpath) and files.getFileStatus(hpath).isDirectory())
 
 
-_MADE_HERE: set[str] = set()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
-
-
-def replace_mode(spark: SparkSession, path: str) -> str:
-    """Save mode for a sink that replaces its own earlier output.
-
-    Replacing is allowed for a folder this process wrote earlier in the same
-    run (a snapshot rewritten after each batch); a folder that existed before
-    is never removed, so an existing path given by a caller raises instead.
-    """
-    key = path.rstrip("/")
-    if key not in _MADE_HERE and _exists(spark, key):
-        raise FileExistsError(f"{key} exists and was not written by this run; choose a new folder")
-    _MADE_HERE.add(key)
-    return "overwrite"
-
-
 _CONF_LOCK = threading.Lock()
 
 

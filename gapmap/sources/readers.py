@@ -9,6 +9,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from gapmap.session import partition_values_as_text
 from gapmap.sources.messages import one_object
 from gapmap.sources.tables import VENUE_ENTITIES
+from gapmap.sources.versions import current_version
 
 # Declared schema of venue reviews as JSON lines: no inference pass over the data.
 REVIEW_SCHEMA = StructType([
@@ -53,6 +54,11 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer_schema: bool = F
     return reader.csv(path)
 
 
+def read_csv_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The current result at ``path`` as ``write_csv_snapshot`` left it, with inferred types."""
+    return read_csv(spark, current_version(spark, path), infer_schema=True)
+
+
 def read_stay_reviews_csv(spark: SparkSession, path: str) -> DataFrame:
     """Lodging reviews as the portals publish them (gzip CSV), with the declared schema."""
     return read_csv(spark, path, schema=STAY_REVIEW_SCHEMA)
@@ -105,6 +111,7 @@ def read_folders_text(spark: SparkSession, path: str, folder_col: str) -> DataFr
 
     Folders can't tell an empty value from null; it comes back empty.
     """
+    path = current_version(spark, path)
     with partition_values_as_text(spark):
         lines = spark.read.option("basePath", path).text(path)
     if folder_col not in lines.columns:

@@ -19,24 +19,46 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gapmap.session import partition_values_as_text, replace_mode
+from gapmap.session import partition_values_as_text
+from gapmap.sources.versions import current_version, drop_replaced, new_version
 
 
-def _write_counted(df: DataFrame, folders: Sequence[str], write: Callable[[DataFrameWriter], None], path: str) -> int:
-    """Write ``df`` to a new ``path``, one folder per value of ``folders``; rows written."""
+def _write_counted(df: DataFrame, folders: Sequence[str], write: Callable[[DataFrameWriter, str], None], path: str,
+                   **counts: Column) -> dict[str, int]:
+    """Write ``df`` as the new version of ``path``, one folder per value of ``folders``; ``rows`` written and further ``counts``."""
+    spark = df.sparkSession
     balanced = df.hint("rebalance", *folders) if folders else df
     counted = Observation(f"write_{uuid.uuid4().hex[:8]}")
-    writer = balanced.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode(replace_mode(df.sparkSession, path))
-    write(writer.partitionBy(*folders) if folders else writer)
+    counts = {"rows": F.count(F.lit(1)), **counts}
+    writer = balanced.observe(counted, *(x.alias(name) for name, x in counts.items())).write
+    write(writer.partitionBy(*folders) if folders else writer, new_version(spark, path))
+    drop_replaced(spark, path)
     try:
-        return int(counted.get["rows"])
+        return {name: int(counted.get[name]) for name in counts}
     except (KeyError, Py4JJavaError):  # the optimiser drops the plan of an input that it knows to be empty
-        return 0
+        return dict.fromkeys(counts, 0)
+
+
+#: Ends the name of a column that repeats a folder column, since a folder can't tell an empty value from null.
+BESIDE = "__value"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` to a new ``path`` as Parquet partitioned by ``partition_by``; rows written."""
-    return _write_counted(df, partition_by, lambda writer: writer.parquet(path), path)
+    """Write ``df`` as the new version of ``path``, as Parquet partitioned by ``partition_by``; rows written."""
+    return write_parquet_counted(df, path, partition_by)["rows"]
+
+
+def write_parquet_counted(df: DataFrame, path: str, partition_by: Sequence[str] = (), **counts: Column) -> dict[str, int]:
+    """As ``write_parquet``, with further ``counts`` taken while writing."""
+    beside = {f"{c}{BESIDE}": F.col(c) for c in partition_by}
+    return _write_counted(df.withColumns(beside) if beside else df, partition_by, lambda writer, to: writer.parquet(to), path, **counts)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of what ``write_parquet`` wrote, empty values and nulls apart."""
+    rows = spark.read.parquet(current_version(spark, path))
+    beside = [c for c in rows.columns if c.endswith(BESIDE)]
+    return rows.withColumns({c.removesuffix(BESIDE): F.col(c) for c in beside}).drop(*beside)
 
 
 def json_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
@@ -46,12 +68,12 @@ def json_line(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
 
 
 def write_lines(lines: DataFrame, path: str, folder_col: str | None = None) -> int:
-    """Write the ``value`` column to a new ``path`` as text lines, one folder per ``folder_col`` value; lines written.
+    """Write the ``value`` column as the new version of ``path``, as text lines, one folder per ``folder_col`` value; lines written.
 
     Folders are named by the true value (Spark escapes ``/`` and other special
     characters), so values that would sanitise alike stay apart.
     """
-    return _write_counted(lines, [folder_col] if folder_col else [], lambda writer: writer.text(path), path)
+    return _write_counted(lines, [folder_col] if folder_col else [], lambda writer, to: writer.text(to), path)["rows"]
 
 
 def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) -> DataFrame:
@@ -60,28 +82,28 @@ def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) ->
     Folders can't tell an empty value from null; it comes back empty.
     For Parquet only the file footers are read (a count needs no column).
     """
+    path = current_version(spark, path)
     with partition_values_as_text(spark):
         data = spark.read.option("basePath", path).format(fmt).load(path)
     return data.groupBy(F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part")).agg(F.count("*").alias("rows"))
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as exactly one CSV file with a header.
+    """Replace the result at ``path`` with ``df`` as exactly one CSV file with a header.
 
     Fields with commas, quotes or line breaks are quoted with doubled quotes;
     null is an empty field.  Only for small results: one task writes the file.
-    Replacing is not atomic, so a reader may briefly see no file.  Only a
-    snapshot written earlier by this run is replaced.
     """
+    spark = df.sparkSession
     (
         df.coalesce(1)
-        .write.mode(replace_mode(df.sparkSession, path))
-        .option("header", "true")
+        .write.option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .csv(new_version(spark, path))
     )
+    drop_replaced(spark, path)

@@ -108,8 +108,7 @@ def run_to_table(
     recorded in one small file.  An attempt that died before that is never
     read, whatever files it left, and of two recorded attempts at one batch
     one counts, so restarts neither lose nor double rows and nothing is
-    deleted.  Each snapshot goes to a fresh folder in ``snapshot_dir``; the
-    newest complete one is the current result.
+    deleted.  After each batch the snapshot at ``snapshot_dir`` is replaced.
     """
     spark = result.sparkSession
 
@@ -119,7 +118,7 @@ def run_to_table(
         record = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"), F.lit(attempt).alias("attempt"))
         record.coalesce(1).write.mode("append").parquet(f"{table_dir}/commits")
         if snapshot_dir is not None:
-            write_csv_snapshot(current_rows(spark, table_dir, mode, key), f"{snapshot_dir}/batch={batch_id}-{attempt}")
+            write_csv_snapshot(current_rows(spark, table_dir, mode, key), snapshot_dir)
 
     query = (
         result.writeStream.outputMode(mode)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gapmap.operators.links import dataset_links, download_targets, existing_targets, page_links
 from gapmap.operators.ordering import number_rows
 from gapmap.plans import replay
-from gapmap.sources import readers, writers
+from gapmap.plans.etl import write_entity_parquet
+from gapmap.sources import readers, versions, writers
 from support import assert_same_rows
 
 
@@ -31,11 +32,36 @@ def test_csv_keeps_commas_line_breaks_and_quotes(spark):
     assert rows[0].comments == comment and rows[1].comments is None
 
 
-def test_existing_folder_is_never_replaced(spark):
+def test_files_of_others_stay_when_a_result_is_replaced(spark):
     folder = tempfile.mkdtemp(prefix="keep-")
-    with pytest.raises(FileExistsError):
-        writers.write_csv_snapshot(spark.range(1), folder)
-    assert os.listdir(folder) == []
+    with open(f"{folder}/notes.txt", "w") as f:
+        f.write("not ours")
+    for i in range(5):
+        writers.write_csv_snapshot(spark.range(i, i + 1), folder)
+        assert [r.id for r in readers.read_csv_snapshot(spark, folder).collect()] == [i]
+    assert len(os.listdir(folder)) == 3 and open(f"{folder}/notes.txt").read() == "not ours"
+
+
+def test_results_of_other_processes_are_replaced_but_not_removed(spark):
+    folder = tempfile.mkdtemp(prefix="other-")
+    writers.write_parquet(spark.range(3), folder)
+    versions._WRITTEN.clear()  # as another process would start
+    for i in range(4):
+        writers.write_parquet(spark.range(i), folder)
+    assert writers.read_written(spark, folder).count() == 3
+    assert len(os.listdir(folder)) == 3
+
+
+def test_an_unfinished_version_is_never_read(spark):
+    folder = tempfile.mkdtemp(prefix="half-")
+    unfinished = versions.new_version(spark, folder)
+    spark.range(9).write.parquet(unfinished)
+    os.remove(f"{unfinished}/_SUCCESS")
+    with pytest.raises(FileNotFoundError):
+        versions.current_version(spark, folder)
+    writers.write_parquet(spark.range(2), folder)
+    os.makedirs(versions.new_version(spark, folder))
+    assert writers.read_written(spark, folder).count() == 2
 
 
 def test_snapshot_is_one_csv_file_and_reads_back(spark):
@@ -43,12 +69,21 @@ def test_snapshot_is_one_csv_file_and_reads_back(spark):
     df = spark.createDataFrame([(1, "a, b", 1.25), (2, 'say "hi"\nbye', None)], "k int, s string, v double")
     writers.write_csv_snapshot(df, f"{folder}/snap")
     writers.write_csv_snapshot(df.where("k = 1"), f"{folder}/snap")
-    files = [f for f in os.listdir(f"{folder}/snap") if f.endswith(".csv")]
+    files = [f for f in os.listdir(versions.current_version(spark, f"{folder}/snap")) if f.endswith(".csv")]
     assert len(files) == 1
-    back = readers.read_csv(spark, f"{folder}/snap", infer_schema=True).collect()
+    back = readers.read_csv_snapshot(spark, f"{folder}/snap").collect()
     assert [(r.k, r.s, r.v) for r in back] == [(1, "a, b", 1.25)]
 
 
+def test_empty_and_missing_partition_values_stay_apart(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    rows = [("a", "inside"), ("b", ""), ("c", None), ("d", ""), ("e", "inside"), (None, "01")]
+    df = spark.createDataFrame(rows, "photo_id string, label string")
+    counts = write_entity_parquet(df, "photo", folder)
+    assert {(r.entity, r.part, r.rows) for r in counts.collect()} == {("photo", "inside", 2), ("photo", "", 2), ("photo", None, 1), ("photo", "01", 1)}
+    assert_same_rows(writers.read_written(spark, folder).select("photo_id", "label"), rows)
+
+
 def test_city_folders_keep_true_names_apart(spark):
     folder = tempfile.mkdtemp(prefix="lines-") + "/out"
     df = spark.createDataFrame([("a/b", "x"), ("a_b", "y"), ("a_b", "z"), ("A B", "w")], "city string, v string")
