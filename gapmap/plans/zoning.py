@@ -169,10 +169,11 @@ def ridge_coefficients(spark: SparkSession, root: str) -> DataFrame:
     return models.coefficients(spark, model)
 
 
-def zone_report(scored: DataFrame) -> DataFrame:
-    """The twelve report columns: label on the unrounded score, money to 2 places, rating to 1."""
+def zone_report(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The twelve report columns after those to ``keep``: label on the unrounded score, money to 2 places, rating to 1."""
     score = investment_score(F.col("prediction"), F.col("avg_actual_revenue"))
     return scored.select(
+        *keep,
         F.col("zone_id").cast("int").alias("zone_id"),
         F.col("center_lat").cast("double").alias("center_lat"),
         F.col("center_lon").cast("double").alias("center_lon"),

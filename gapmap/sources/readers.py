@@ -32,8 +32,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, infer_schema: bool = False) -> DataFrame:
-    """CSV with a header, quoted fields with doubled quotes and embedded line breaks.
+def read_csv(spark: SparkSession, path: str, schema=None, infer_schema: bool = False, recursive: bool = False) -> DataFrame:
+    """CSV with a header, quoted fields with doubled quotes and embedded line breaks; with ``recursive``, all files below ``path``.
 
     Plain or gzip files alike.  A multi-line or gzip file cannot be split, so
     each file is one scan task; repartition afterwards for wide work.
@@ -46,6 +46,7 @@ def read_csv(spark: SparkSession, path: str, schema=None, infer_schema: bool = F
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("recursiveFileLookup", str(recursive).lower())
     )
     if schema is not None:
         reader = reader.schema(schema)
