@@ -93,17 +93,14 @@ def compare_months(venue: DataFrame, stay: DataFrame) -> DataFrame:
     )
 
 
-def sliding_by_day(scored: DataFrame, ts_col: str = "ts", size_days: int = 30) -> DataFrame:
-    """Mean score and count over ``[s, s + size_days)`` for every UTC midnight ``s``.
-
-    Equal to ``groupBy(window(ts, "30 days", "1 day"))`` but cheaper: rows are
-    first summed per day (one partial row per day and task), and only the day
-    totals are expanded into their ``size_days`` windows.
-    """
+def day_totals(scored: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """``(day, total, n)``: the summed score and the number of rows of each UTC day, counted from 1970."""
     day = F.floor(F.unix_micros(F.col(ts_col)) / (SECONDS_PER_DAY * 1_000_000)).cast("bigint")
-    per_day = scored.where(F.col(ts_col).isNotNull()).groupBy(day.alias("day")).agg(
-        F.sum("sentiment").alias("total"), F.count("*").alias("n")
-    )
+    return scored.where(F.col(ts_col).isNotNull()).groupBy(day.alias("day")).agg(F.sum("sentiment").alias("total"), F.count("*").alias("n"))
+
+
+def windows_of_days(per_day: DataFrame, size_days: int = 30) -> DataFrame:
+    """Mean score and count over ``[s, s + size_days)`` for every UTC midnight ``s``, from day totals."""
     expanded = per_day.select(
         F.explode(F.sequence(F.col("day") - (size_days - 1), F.col("day"))).alias("start_day"), "total", "n"
     )
@@ -115,3 +112,12 @@ def sliding_by_day(scored: DataFrame, ts_col: str = "ts", size_days: int = 30) -
         "review_count",
         (F.col("total") / F.col("review_count")).alias("avg_sentiment"),
     )
+
+
+def sliding_by_day(scored: DataFrame, ts_col: str = "ts", size_days: int = 30) -> DataFrame:
+    """Equal to ``groupBy(window(ts, "30 days", "1 day"))`` but cheaper.
+
+    Rows are first summed per day (one partial row per day and task), and only the day totals are expanded into their
+    ``size_days`` windows.
+    """
+    return windows_of_days(day_totals(scored, ts_col), size_days)

@@ -12,18 +12,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gapmap.functions.labels import status_severity
 from gapmap.functions.numbers import round_half_away
 from gapmap.operators.ordering import number_rows
+from gapmap.operators.sentiment import windows_of_days
 from gapmap.plans.sentiment import stay_monthly_baseline
 from gapmap.session import is_folder, run_dir, use_utc
 from gapmap.sources.messages import decode_feed, read_feed_stream
+from gapmap.sources.readers import read_csv
 from gapmap.sources.tables import table
-from gapmap.streaming.pulse import current_rows, pulse, run_to_table, sliding_sentiment
+from gapmap.sources.versions import current_version
+from gapmap.streaming.pulse import current_rows, daily_sentiment, pulse, run_to_table, sliding_sentiment, start_table
 
 FEED_TABLE = "review_feed.parquet"
 
+PULSE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, year_month string, yelp_avg_sentiment double, airbnb_avg_sentiment double, "
+    "yelp_review_count bigint, airbnb_review_count bigint, sentiment_gap double, tourism_status string"
+)
+
 
 def table_feed(spark: SparkSession, root: str, starting_offsets: str = "earliest",
                files_per_batch: int | None = None) -> DataFrame:
@@ -38,18 +47,36 @@ def table_feed(spark: SparkSession, root: str, starting_offsets: str = "earliest
     return read_feed_stream(spark, path, starting_offsets=starting_offsets, options=options)
 
 
-def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete",
-              spread_over: int | None = None, trigger: dict | None = None,
-              lexicon: Mapping[str, float] | None = None) -> DataFrame:
-    """Run the pulse over a feed stream into ``work``; return the final rows.
+def start_pulse(feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete",
+                spread_over: int | None = None, trigger: dict | None = None,
+                lexicon: Mapping[str, float] | None = None) -> StreamingQuery:
+    """Start the pulse over a feed stream; it runs on and looks for new messages every ten seconds, or per ``trigger``.
 
-    ``trigger`` keeps it running, such as ``{"processingTime": "10 seconds"}``; by default it stops when the feed is drained.
+    The dashboard's rows are the current snapshot at ``<work>/snapshot``, a single CSV file (``read_pulse_snapshot``). After the
+    query's ``processAllAvailable`` it holds all messages that had arrived.
     """
-    result = pulse(sliding_sentiment(decode_feed(feed), spread_over=spread_over, lexicon=lexicon), baseline)
-    run_to_table(result, f"{work}/table", f"{work}/checkpoint", mode=mode, snapshot_dir=f"{work}/snapshot", trigger=trigger)
+    decoded = decode_feed(feed)
+    if mode == "complete":
+        result = daily_sentiment(decoded, spread_over=spread_over, lexicon=lexicon)
+        finish = lambda days: pulse(windows_of_days(days), baseline)
+    else:
+        result, finish = pulse(sliding_sentiment(decoded, spread_over=spread_over, lexicon=lexicon), baseline), None
+    return start_table(result, f"{work}/table", f"{work}/checkpoint", mode=mode, snapshot_dir=f"{work}/snapshot", finish=finish,
+                       trigger=trigger or {"processingTime": "10 seconds"})
+
+
+def run_pulse(spark: SparkSession, feed: DataFrame, baseline: DataFrame, work: str, mode: str = "complete",
+              spread_over: int | None = None, lexicon: Mapping[str, float] | None = None) -> DataFrame:
+    """Run the pulse over a feed stream into ``work`` until the feed is drained; return the final rows."""
+    start_pulse(feed, baseline, work, mode, spread_over, {"availableNow": True}, lexicon).awaitTermination()
     return current_rows(spark, f"{work}/table", mode)
 
 
+def read_pulse_snapshot(spark: SparkSession, work: str) -> DataFrame:
+    """The rows that a dashboard would show now."""
+    return read_csv(spark, current_version(spark, f"{work}/snapshot"), schema=PULSE_SCHEMA)
+
+
 def sentiment_pulse_stream(spark: SparkSession, root: str, starting_offsets: str = "earliest",
                            lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Windowed venue sentiment against the lodging baseline, streamed from the feed table."""
@@ -64,8 +91,8 @@ def sliding_feed_sentiment_stream(spark: SparkSession, root: str) -> DataFrame:
     """Sliding 30-day feed sentiment kept in complete mode, late messages included."""
     use_utc(spark)
     work = run_dir(spark, "feed_windows")
-    windows = sliding_sentiment(decode_feed(table_feed(spark, root)), spread_over=spark.sparkContext.defaultParallelism)
-    run_to_table(windows, f"{work}/table", f"{work}/checkpoint", mode="complete")
+    days = daily_sentiment(decode_feed(table_feed(spark, root)), spread_over=spark.sparkContext.defaultParallelism)
+    run_to_table(days, f"{work}/table", f"{work}/checkpoint", mode="complete", finish=windows_of_days)
     return current_rows(spark, f"{work}/table", "complete")
 
 

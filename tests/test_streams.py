@@ -8,12 +8,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gapmap.operators.sentiment import sliding_by_day
+from gapmap.operators.sentiment import BASELINE_SCHEMA, sliding_by_day
 from gapmap.plans import pulse as pulse_plan
 from gapmap.plans.sentiment import scored_reviews, sliding_venue_sentiment, stay_monthly_baseline
 from gapmap.functions.sentiment import add_sentiment
 from gapmap.sources.messages import FEED_SCHEMA, decode_feed, read_feed_stream
-from gapmap.streaming.pulse import current_rows, run_to_table, sliding_sentiment
+from gapmap.streaming.pulse import current_rows, pulse, run_to_table, sliding_sentiment
 from support import assert_same_rows
 
 
@@ -123,3 +123,24 @@ def test_feed_decode_matches_python_json(spark, sf001):
         want_stars = obj.get("stars")
         if isinstance(want_stars, (int, float)) and not isinstance(want_stars, bool):
             assert row.stars == pytest.approx(float(want_stars))
+
+
+def test_running_pulse_shows_all_that_has_arrived(spark, sf0001):
+    feed, work = spark.read.parquet(f"{sf0001}/review_feed.parquet"), tempfile.mkdtemp(prefix="live-")
+    arrivals = [feed.where("offset % 3 = 0").repartition(4), feed.where("offset < 0"), feed.where("offset % 3 = 1").coalesce(1), feed.where("offset % 3 = 2")]
+    arrivals[1].write.parquet(f"{work}/feed/arrival=0")
+    baseline = spark.createDataFrame([("2021-01", 0.7, 3)], BASELINE_SCHEMA)
+    source = read_feed_stream(spark, f"{work}/feed", options={"recursiveFileLookup": "true", "maxFilesPerTrigger": "3"})
+    query = pulse_plan.start_pulse(source, baseline, f"{work}/pulse", trigger={"processingTime": "0 seconds"})
+    try:
+        seen = None
+        for i, arrival in enumerate(arrivals, 1):
+            arrival.write.parquet(f"{work}/feed/arrival={i}")
+            query.processAllAvailable()
+            assert query.isActive
+            seen = arrival if seen is None else seen.union(arrival)
+            shown = pulse_plan.read_pulse_snapshot(spark, f"{work}/pulse")
+            expected = pulse(sliding_by_day(add_sentiment(decode_feed(seen), "text"), "event_time"), baseline)
+            assert_same_rows(shown, [tuple(r) for r in expected.collect()])
+    finally:
+        query.stop()
