@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from gapmap.functions.labels import sentiment_gap, tourism_status
 from gapmap.functions.sentiment import add_sentiment, lexicon_of
+from gapmap.functions.text import clean_text
 from gapmap.functions.values import parse_event_time, year_month
 from gapmap.operators import sentiment as ops
 from gapmap.operators import zones
 from gapmap.operators.joins import skewed_join
+from gapmap.operators.terms import texts_with_terms
 from gapmap.session import spread, use_utc
 from gapmap.sources.tables import table
 
@@ -97,6 +99,33 @@ def lexicon_sentiment_monthly(spark: SparkSession, root: str) -> DataFrame:
     return venue_vs_stay_monthly(spark, root, lexicon_of(table(spark, root, "lexicon")))
 
 
+def sentiment_gap_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """How much each term of the ``lexicon`` table adds to a month's gap between lodging and venue sentiment.
+
+    One row for each term and month with reviews of both kinds: the texts that hold the term, their share among all texts of the month,
+    and the difference of the shares times the term's valence. Terms that nobody used have zeros.
+    """
+    use_utc(spark)
+    lexicon = table(spark, root, "lexicon")
+    venue = table(spark, root, "review").select(year_month(parse_event_time(F.col("date"))).alias("year_month"), "text")
+    stay = stay_reviews_of_listings(spark, root).select(year_month(F.col("date")).alias("year_month"), "text")
+    months, found = None, []
+    for kind, rows in (("venue", venue), ("stay", stay)):
+        rows = rows.where(F.col("year_month").isNotNull())
+        texts = spread(rows).select("year_month", clean_text(F.col("text")).alias("text"))
+        found.append(texts_with_terms(texts, lexicon, "year_month").withColumnRenamed("texts", f"{kind}_reviews"))
+        total = rows.groupBy("year_month").agg(F.count(F.lit(1)).alias(f"{kind}_total"))
+        months = total if months is None else months.join(total, "year_month")
+    # A row for each month and each term: the months are few.
+    out = lexicon.select("term", "valence", F.lower("term").alias("_term")).join(F.broadcast(months), how="cross")
+    for counts in found:
+        out = out.join(counts.withColumnRenamed("term", "_term"), ["year_month", "_term"], "left")
+    out = out.fillna(0, ["venue_reviews", "stay_reviews"])
+    share = lambda kind: (F.col(f"{kind}_reviews") / F.col(f"{kind}_total")).alias(f"{kind}_share")
+    out = out.select("year_month", "term", "valence", "venue_reviews", "stay_reviews", share("venue"), share("stay"))
+    return out.withColumn("gap_contribution", F.col("valence") * (F.col("stay_share") - F.col("venue_share")))
+
+
 def sliding_venue_sentiment(spark: SparkSession, root: str, lexicon: Mapping[str, float] | None = None) -> DataFrame:
     """Venue sentiment over 30-day windows sliding by one day, whole history."""
     return ops.sliding_by_day(scored_reviews(spark, root, lexicon), "ts", 30)
