@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -136,44 +138,36 @@ def read_entity(spark: SparkSession, root: str, name: str, schema: StructType |
     return reader.json(root.rstrip("/"))
 
 
+def _sized_files(spark: SparkSession, root: str) -> tuple[str, list[tuple[str, int]]]:
+    """``root`` as it stands in addresses, and the path below it and size of every file, at any depth; only names reach the driver."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    top, found, out = files.getFileStatus(hpath).getPath().toUri().getPath().rstrip("/") + "/", files.listFiles(hpath, True), []
+    while found.hasNext():
+        status = found.next()
+        out.append((status.getPath().toUri().getPath().removeprefix(top), status.getLen()))
+    return top, out
+
+
 def entity_files(spark: SparkSession, root: str, entities=VENUE_ENTITIES) -> DataFrame:
     """Every ``*<entity>.json`` file under ``root`` at any depth, with its non-empty line count.
 
-    One recursive text scan per entity (by file-name suffix); the file path of
-    each line comes from ``_metadata`` and the count is a grouped aggregate, so
-    no file is read on the driver.  An entity without files gives one row with
-    a null path and 0 records.
+    The files come from the file system's listing, so that empty ones are among them; their lines are counted by one scan for each
+    entity.  An entity without files gives one row with a null path and 0 records.  Spark reads no file whose name begins
+    with ``_`` or ``.``, so these are left out.
     """
-    root = root.rstrip("/")
-    parts = []
+    (top, listed), parts = _sized_files(spark, root), []
+    listed = [(path, size) for path, size in listed if not path.rsplit("/", 1)[-1].startswith(("_", "."))]
     for name in entities:
-        try:
-            lines = (
-                spark.read.option("recursiveFileLookup", "true")
-                .option("pathGlobFilter", f"*{name}.json")
-                .text(root)
-                .select("value", F.col("_metadata.file_path").alias("file_path"))
-            )
-        except Exception as err:  # no matching file at all
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-            lines = spark.createDataFrame([], "value string, file_path string")
-        counts = lines.groupBy("file_path").agg(F.count_if(F.col("value") != "").alias("records"))
-        parts.append(counts.select(F.lit(name).alias("entity"), "file_path", "records"))
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
-    relative = F.regexp_replace(F.col("file_path"), r"^.*?" + _escape(root) + "/", "")
-    relative = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))  # the scan gives paths as addresses
-    found = found.select("entity", relative.alias("path"), F.col("records").cast("bigint"))
-    expected = spark.createDataFrame([(e,) for e in entities], "entity string")
-    missing = expected.join(found, "entity", "left_anti").select(
-        "entity", F.lit(None).cast("string").alias("path"), F.lit(0).cast("bigint").alias("records")
-    )
-    return found.unionByName(missing)
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+        mine = [(path, size) for path, size in listed if path.endswith(f"{name}.json")]
+        paths = spark.createDataFrame([(name, path) for path, _ in mine] or [(name, None)], "entity string, path string")
+        if not any(size for _, size in mine):
+            parts.append(paths.withColumn("records", F.lit(0).cast("bigint")))
+            continue
+        lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*{name}.json").text(root)
+        # The scan gives paths as addresses.
+        address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        path = F.substr(address, F.locate(top, address) + len(top))
+        counts = lines.where("value != ''").groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("records"))
+        parts.append(paths.join(counts, "path", "left").select("entity", "path", F.coalesce("records", F.lit(0)).alias("records")))
+    return reduce(DataFrame.union, parts)

@@ -76,16 +76,21 @@ def write_lines(lines: DataFrame, path: str, folder_col: str | None = None) -> i
     return _write_counted(lines, [folder_col] if folder_col else [], lambda writer, to: writer.text(to), path)["rows"]
 
 
-def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) -> DataFrame:
-    """Rows per partition value of a written dataset, values read back as text.
+def folder_counts(spark: SparkSession, path: str, fmt: str, folders: Sequence[str]) -> DataFrame:
+    """Rows for each combination of folder values of a written dataset, values as text; an empty value and null are both null.
 
-    Folders can't tell an empty value from null; it comes back empty.
     For Parquet only the file footers are read (a count needs no column).
     """
     path = current_version(spark, path)
     with partition_values_as_text(spark):
         data = spark.read.option("basePath", path).format(fmt).load(path)
-    return data.groupBy(F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part")).agg(F.count("*").alias("rows"))
+    return data.groupBy(*(F.col(x).cast("string").alias(x) for x in folders)).agg(F.count("*").alias("rows"))
+
+
+def partition_counts(spark: SparkSession, path: str, fmt: str, part_col: str) -> DataFrame:
+    """``(part, rows)`` for each value of a dataset's one folder column; an empty value and null are both empty."""
+    counts = folder_counts(spark, path, fmt, [part_col])
+    return counts.select(F.coalesce(part_col, F.lit("")).alias("part"), "rows")
 
 
 def write_csv_snapshot(df: DataFrame, path: str) -> None:

@@ -117,6 +117,16 @@ def test_review_json_lines_read_by_declared_schema(spark):
     assert all(v is None for row in by_pos[2:] for v in row)
 
 
+def test_empty_entity_files_are_found(spark):
+    root = tempfile.mkdtemp(prefix="tree +%-")
+    for path, text in {"a b/tip.json": "", "tip.json": "{}\n\n{}\n", "x/y/old_tip.json": "\n", "photo.json": "", "notes.txt": "{}"}.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "w") as f:
+            f.write(text)
+    got = {tuple(r) for r in readers.entity_files(spark, root, ["tip", "photo", "user"]).collect()}
+    assert got == {("tip", "a b/tip.json", 0), ("tip", "tip.json", 2), ("tip", "x/y/old_tip.json", 0), ("photo", "photo.json", 0), ("user", None, 0)}
+
+
 def test_entity_files_found_at_any_depth(spark):
     root = tempfile.mkdtemp(prefix="tree-")
     layout = {"business.json": 3, "a/b/yelp_review.json": 2, "c/review.json": 1, "d/x_user.json": 0}
