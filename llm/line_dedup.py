@@ -7,22 +7,29 @@ Everything is built-in expressions: lines, shingles and signatures never leave t
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from llm.components import connected_components
 from llm.storage import written, written_in_buckets
+from llm.words import scatter
+
+#: Bands of a line's signature and values in each: a pair at a similarity of 0.75 is missed once in 96 times.
+BANDS, BAND_VALUES = 12, 4
 
-#: Bands of a line's signature and values in each: a pair at a similarity of 0.75 is missed once in 250 times.
-BANDS, BAND_VALUES = 10, 3
+#: Values of two signatures that may differ before their lines are compared. At a similarity of 0.75, 36 of 48 agree on average,
+#: and more than these differ about once in a million times.
+MOST_DIFFERENT = 26
 
 #: Characters in a shingle; one begins at every character of a line. A shorter line is a shingle of its own.
 SHINGLE = 5
 #: Bytes of a character while shingles are cut: at a fixed width, each is found without reading the line before it.
 _WIDTH = 4
 
-#: Lines and bytes of text that a block of lines holds on average; lines are compared block by block.
-BLOCK_LINES, BLOCK_BYTES = 64, 1 << 20
+#: Lines of a band that meet in one task at most, on average.
+BLOCK_LINES = 512
 
 
 def plain_line(line: Column) -> Column:
@@ -63,14 +70,45 @@ def _similar(one: Column, other: Column, similarity: float) -> Column:
     return enough(least) & enough(F.size(F.array_intersect(one, other)))
 
 
+def _order(i: int) -> Column:
+    """The hash ``h`` with its bits turned and some of them flipped: another order of all hashes, for less than another hash."""
+    turn, flips = 2 * i + 1, int(scatter(i, 1)[0] >> 1)
+    turned = F.shiftleft("h", turn).bitwiseOR(F.shiftrightunsigned("h", 64 - turn))
+    return turned.bitwiseXOR(F.lit(flips))
+
+
 def _signed(lines: DataFrame) -> DataFrame:
-    """``(line, bands)`` of distinct lines ``(line, plain)``."""
+    """``(line, bands, marks)`` of distinct lines ``(line, plain)``; ``marks`` holds the last four bits of each signature value."""
     wide = lines.select("line", _wide(F.col("plain")).alias("wide"))
     starts = wide.select("line", "wide", F.explode(_starts(F.col("wide"))).alias("start"))
     hashed = starts.select("line", _shingle(F.col("wide"), F.col("start")).alias("h"))
-    least = [F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(BANDS * BAND_VALUES)]
-    bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_VALUES + i}" for i in range(BAND_VALUES))) for b in range(BANDS)]
-    return hashed.groupBy("line").agg(*least).select("line", F.array(*bands).alias("bands"))
+    # Both ends of every order are part of the signature, so each order gives two values.
+    size = BANDS * BAND_VALUES
+    ends = [end(_order(i)).alias(f"m{i + part}") for i in range(size // 2) for part, end in ((0, F.min), (size // 2, F.max))]
+    bands = [F.xxhash64(F.lit(b), *(f"m{b + BANDS * i}" for i in range(BAND_VALUES))) for b in range(BANDS)]
+    mark = lambda i: F.shiftleft(F.col(f"m{i}").bitwiseAND(F.lit(15)), 4 * (i % 16))
+    marks = [reduce(Column.bitwiseOR, map(mark, range(i, min(i + 16, size)))) for i in range(0, size, 16)]
+    return hashed.groupBy("line").agg(*ends).select("line", F.array(*bands).alias("bands"), F.array(*marks).alias("marks"))
+
+
+def _alike(one: Column, other: Column) -> Column:
+    """Whether two signatures agree so often that their lines may be similar."""
+    different = F.lit(0)
+    for i in range(-(-BANDS * BAND_VALUES // 16)):
+        bits = one[i].bitwiseXOR(other[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        different = different + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return different <= MOST_DIFFERENT
+
+
+def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` whose full sets of shingles are similar."""
+    both = (written(pairs.distinct(), "lines").join(lines.select(F.col("line").alias("a"), F.col("plain").alias("one")), "a")
+            .join(lines.select(F.col("line").alias("b"), F.col("plain").alias("other")), "b"))
+    wide = both.select("a", "b", _wide(F.col("one")).alias("one"), _wide(F.col("other")).alias("other"))
+    sets = wide.select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("other")).alias("other"))
+    return written(sets.where(_similar(F.col("one"), F.col("other"), similarity)).select("a", "b"), "lines")
 
 
 def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -78,53 +116,43 @@ def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
 
     In each band, lines are first compared with up to four lines of their group, which links most groups of copies as a whole.
     Where a group still falls into parts, all lines of different parts are compared, so that no two similar lines of a band
-    stay apart.
+    stay apart. Only pairs whose whole signatures allow it have their texts joined and compared.
     """
-    banded = written(_signed(lines), "lines").select("line", F.explode("bands").alias("band"))
+    banded = written(_signed(lines), "lines").select("line", "marks", F.explode("bands").alias("band"))
     # Most bands hold one line; only a count of them moves, and the others are few enough to store.
     several = banded.groupBy("band").count().where("count > 1").select("band")
     shared = written(banded.join(several, "band"), "lines")
     # The lines at both ends of two orders. In groups of up to three lines, all pairs are among the candidates.
-    other = F.struct(F.xxhash64("line"), "line")
-    ends = [F.min("line"), F.max("line"), F.min(other)["line"], F.max(other)["line"]]
+    plain, other = F.struct("line", "marks"), F.struct(F.xxhash64("line"), "line", "marks")
+    last = lambda end: F.struct(end["line"].alias("line"), end["marks"].alias("marks"))
+    ends = [F.min(plain), F.max(plain), last(F.min(other)), last(F.max(other))]
     heads = shared.groupBy("band").agg(F.array_distinct(F.array(*ends)).alias("heads"))
-    pairs = shared.join(heads, "band").select("line", F.explode("heads").alias("head")).where("line != head")
-    pairs = pairs.select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b")).distinct()
-    pairs = written(pairs, "lines")
-    both = (pairs.join(lines.select(F.col("line").alias("a"), F.col("plain").alias("one")), "a")
-            .join(lines.select(F.col("line").alias("b"), F.col("plain").alias("other")), "b"))
-    wide = both.select("a", "b", _wide(F.col("one")).alias("one"), _wide(F.col("other")).alias("other"))
-    sets = wide.select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("other")).alias("other"))
-    links = written(sets.where(_similar(F.col("one"), F.col("other"), similarity)).select("a", "b"), "lines")
-    return links.union(_links_between_parts(lines, shared, links, similarity))
+    pairs = shared.join(heads, "band").select("line", "marks", F.explode("heads").alias("head"))
+    pairs = pairs.where((F.col("line") != F.col("head.line")) & _alike(F.col("marks"), F.col("head.marks")))
+    pairs = pairs.select(F.least("line", "head.line").alias("a"), F.greatest("line", "head.line").alias("b"))
+    links = _confirmed(pairs, lines, similarity)
+    return links.union(_confirmed(_pairs_between_parts(shared, links), lines, similarity))
 
 
-def _links_between_parts(lines: DataFrame, shared: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between lines that share a band but are in different components of ``links``."""
+def _pairs_between_parts(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` with like signatures that share a band but are in different components of ``links``."""
     large = shared.groupBy("band").count().where("count > 3").select("band")  # in smaller groups all pairs were compared
     parts = shared.join(large, "band").join(connected_components(links), F.col("line") == F.col("node"), "left")
-    parts = parts.select("band", "line", F.coalesce("component", "line").alias("part"))
-    parts = written(parts.join(lines.select("line", F.octet_length("plain").alias("bytes")), "line"), "lines")
-    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_LINES, F.sum("bytes") / BLOCK_BYTES))
+    parts = written(parts.select("band", "line", "marks", F.coalesce("component", "line").alias("part")), "lines")
+    blocks = F.ceil(F.count(F.lit(1)) / BLOCK_LINES)
     apart = parts.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count(F.lit(1)).alias("n"),
                                       F.bit_xor(F.xxhash64("line")).alias("content"), blocks.alias("blocks")).where("least != most")
-    apart = written(apart.groupBy("content", "n", "blocks").agg(F.min("band").alias("band")), "lines")  # bands of the same lines count once
+    apart = apart.groupBy("content", "n", "blocks").agg(F.min("band").alias("band"))  # bands of the same lines count once
     dealt = parts.join(apart.select("band", "blocks"), "band").withColumn("block", F.pmod(F.xxhash64("line"), F.col("blocks")))
-    # Texts are joined last, so that they move once.
-    dealt = dealt.select("band", "blocks", "block", "line", "part").join(lines, "line").groupBy("band", "blocks", "block").agg(
-        F.collect_list(F.struct("line", "part", "plain")).alias("lines"))
-    wide = lambda lines: F.transform(lines, lambda x: F.struct(x["line"].alias("line"), x["part"].alias("part"), _wide(x["plain"]).alias("wide")))
-    with_set = lambda lines: F.transform(lines, lambda x: F.struct(x["line"].alias("line"), x["part"].alias("part"), _shingles(x["wide"]).alias("set")))
-    whole = dealt.where("blocks = 1").select(with_set(wide("lines")).alias("one")).select("one", F.col("one").alias("other"), F.lit(True).alias("same"))
-    # Larger groups have several blocks; each meets itself and those after it.
-    split = written(dealt.where("blocks > 1"), "lines")
-    met = split.select("band", F.col("lines").alias("one"), F.col("block").alias("mine"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
-    met = met.join(split.select("band", "block", F.col("lines").alias("other")), ["band", "block"])
-    met = whole.union(met.select(with_set(wide("one")).alias("one"), with_set(wide("other")).alias("other"), F.col("mine") == F.col("block")))
+    dealt = written(dealt.groupBy("band", "blocks", "block").agg(F.collect_list(F.struct("line", "part", "marks")).alias("lines")), "lines")
+    # Each block meets itself and those after it.
+    met = dealt.select("band", F.col("lines").alias("one"), F.col("block").alias("mine"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("block"))
+    met = met.join(dealt.select("band", "block", F.col("lines").alias("other")), ["band", "block"])
     fresh = lambda x, y: (x["part"] != y["part"]) & (~F.col("same") | (x["line"] < y["line"]))
-    near = lambda x: F.filter("other", lambda y: fresh(x, y) & _similar(x["set"], y["set"], similarity))
-    pair = lambda x: F.transform(near(x), lambda y: F.struct(F.least(x["line"], y["line"]).alias("a"), F.greatest(x["line"], y["line"]).alias("b")))
-    return met.select(F.inline(F.flatten(F.transform("one", pair)))).distinct()
+    met = met.select("other", (F.col("mine") == F.col("block")).alias("same"), F.explode("one").alias("x"))
+    near = F.filter("other", lambda y: fresh(F.col("x"), y) & _alike(F.col("x.marks"), y["marks"]))
+    met = met.select(F.col("x.line").alias("one"), F.explode(F.transform(near, lambda y: y["line"])).alias("two"))
+    return met.select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = 0.75) -> DataFrame:

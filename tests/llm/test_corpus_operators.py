@@ -310,8 +310,8 @@ def test_similar_lines_are_linked_whatever_else_shares_their_bands(spark):
 def test_clusters_that_share_a_band_are_all_linked(spark, block_lines, monkeypatch):
     # Made-up licence lines: one stem, twenty clusters of three with an end of their own; one band holds them all.
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)  # small blocks split the group
-    signed = lambda lines: lines.select("line", F.array(F.lit(1).cast("long")).alias("bands"))
-    monkeypatch.setattr(line_dedup, "_signed", signed)
+    signed = line_dedup._signed
+    monkeypatch.setattr(line_dedup, "_signed", lambda lines: signed(lines).withColumn("bands", F.array(F.lit(1).cast("long"))))
     rng = random.Random(7)
     letters = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
     stem, ends = letters(40), [letters(40) for _ in range(20)]
