@@ -57,9 +57,10 @@ def _shingle(wide: Column, start: Column) -> Column:
     return F.xxhash64(F.substring(wide, start, F.lit(_WIDTH * SHINGLE)))
 
 
-def _shingles(wide: Column) -> Column:
-    """The set of a line's shingles."""
-    return F.array_distinct(F.transform(_starts(wide), lambda start: _shingle(wide, start)))
+def _shingles(characters: Column) -> Column:
+    """The set of a line's shingles, from an array of its characters: single items are read without copying the whole line."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(characters) - SHINGLE, F.lit(0)))
+    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(*(F.get(characters, at + i) for i in range(SHINGLE)))))
 
 
 def _similar(one: Column, other: Column, similarity: float) -> Column:
@@ -106,9 +107,10 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
     """The pairs ``(a, b)`` whose full sets of shingles are similar."""
     both = (written(pairs.distinct(), "lines").join(lines.select(F.col("line").alias("a"), F.col("plain").alias("one")), "a")
             .join(lines.select(F.col("line").alias("b"), F.col("plain").alias("other")), "b"))
-    wide = both.select("a", "b", _wide(F.col("one")).alias("one"), _wide(F.col("other")).alias("other"))
-    sets = wide.select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("other")).alias("other"))
-    return written(sets.where(_similar(F.col("one"), F.col("other"), similarity)).select("a", "b"), "lines")
+    cut = both.select("a", "b", F.split("one", "").alias("one"), F.split("other", "").alias("other"))
+    # A filter isn't moved below a row number. Moved there, this one would make the sets anew for each mention of them.
+    sets = cut.select("a", "b", _shingles(F.col("one")).alias("one"), _shingles(F.col("other")).alias("other"), F.monotonically_increasing_id().alias("row"))
+    return written(sets.where(_similar(F.col("one"), F.col("other"), similarity) & (F.col("row") >= 0)).select("a", "b"), "lines")
 
 
 def line_links(lines: DataFrame, similarity: float = 0.75) -> DataFrame:
