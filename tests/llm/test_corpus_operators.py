@@ -287,6 +287,19 @@ def test_lines_are_compared_at_every_character(spark):
     assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {11: [0]}
 
 
+def test_the_tasks_that_read_texts_store_their_lines(spark, monkeypatch):
+    stored, plans = line_dedup.written_in_buckets, {}
+
+    def spy(df, *args):
+        plans[tuple(df.columns)] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, *args)
+
+    monkeypatch.setattr(line_dedup, "written_in_buckets", spy)
+    docs = spark.createDataFrame([(1, "one line\nanother"), (2, "one line")], "doc_id long, text string")
+    assert {r.doc_id: r.removed for r in line_dedup.repeated_lines(docs).collect()} == {2: [0]}
+    assert "Exchange" not in plans["line", "plain"]
+
+
 def test_similar_lines_are_linked_whatever_else_shares_their_bands(spark):
     # Made-up lines: families with one stem and ends of their own, so many are similar to some of their family only.
     rng = random.Random(5)
