@@ -300,6 +300,17 @@ def test_the_tasks_that_read_texts_store_their_lines(spark, monkeypatch):
     assert "Exchange" not in plans["line", "plain"]
 
 
+def test_a_shingle_takes_part_in_few_values_of_a_signature(spark):
+    # Made-up hashes: a long line, whose parts all have shingles, and one with a single shingle.
+    rng = random.Random(3)
+    hashed = [(1, rng.randrange(-2**63, 2**63)) for _ in range(400)] + [(2, 12345)]
+    rows = line_dedup._signatures(spark.createDataFrame(hashed, "line long, h long")).collect()
+    values = {r.line: r["values"] for r in rows}
+    assert all(None not in x and len(x) == line_dedup.BANDS * line_dedup.BAND_VALUES for x in values.values())
+    assert len(set(values[1])) == len(values[1])
+    assert len(set(values[2])) > len(values[2]) - line_dedup.PARTS  # empty parts borrow different values
+
+
 def test_similar_lines_are_linked_whatever_else_shares_their_bands(spark):
     # Made-up lines: families with one stem and ends of their own, so many are similar to some of their family only.
     rng = random.Random(5)
