@@ -1,10 +1,12 @@
-"""The native sentiment expressions follow the compound-score rules exactly, on real and made-up text."""
+"""Sentiment scores follow the compound-score rules exactly, on real and made-up text."""
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gapmap.functions import sentiment
 from gapmap.functions.sentiment import DEFAULT_LEXICON, add_sentiment, lexicon_of, with_named_emoji
 from gapmap.functions.text import clean_text
 from gapmap.plans.sentiment import lexicon_sentiment_monthly, venue_vs_stay_monthly
@@ -48,6 +50,14 @@ def test_sentence_matches_plain_rules(spark, text):
     assert got == pytest.approx(compound(clean(text)), abs=1e-4)
 
 
+def test_each_different_word_is_looked_up_once(monkeypatch):
+    looked_up, described = [], sentiment._described
+    monkeypatch.setattr(sentiment, "_described", lambda word, lexicon: looked_up.append(word) or described(word, lexicon))
+    totals = sentiment.word_totals(pa.array([["very", "good", "food"], None, []] * 500), DEFAULT_LEXICON)
+    assert list(totals[:3]) == [pytest.approx(1.9 + 0.293), 0.0, 0.0] and len(totals) == 1500
+    assert sorted(looked_up) == ["food", "good", "very"]
+
+
 def test_rule_directions(spark):
     rows = spark.createDataFrame([(s,) for s in SENTENCES], "text string")
     scores = {r.text: r.sentiment for r in add_sentiment(rows, "text").collect()}
