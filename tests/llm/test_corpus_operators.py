@@ -254,6 +254,32 @@ def test_copied_articles_and_quotations_stay_whole(spark):
     assert {r.page_id: r.main_text for r in got} == dict(enumerate(texts))
 
 
+@pytest.mark.parametrize("partitions", ["1", "7"])
+def test_runs_on_several_pages_of_a_host_equal_plain_search(spark, partitions):
+    # Made-up pages: runs of few different words in any order, so many of them repeat; every fifth page names its article.
+    rng, pages = random.Random(11), []
+    runs = [" ".join(rng.choices("abc", k=rng.randint(5, 14))) for _ in range(12)]
+    for i in range(60):
+        blocks = [" ".join([rng.choice(runs), f"own{i}", rng.choice(runs)]) for _ in range(rng.randint(1, 3))]
+        pages.append((i, f"h{i % 2}", blocks, "named" if i % 5 == 0 else ""))
+    windows = lambda blocks: [tuple(w[k:k + 8]) for w in [" ".join(blocks).split()] for k in range(len(w) - 7)]
+    seen = Counter(x for h in ("h0", "h1") for blocks in {tuple(b) for _, host, b, _ in pages if host == h} for x in {(h, w) for w in windows(blocks)})
+    expected = {}
+    for i, host, blocks, article in pages:
+        gone = {k + j for k, w in enumerate(windows(blocks)) if seen[host, w] >= 3 for j in range(8)}
+        place = iter(range(10**6))
+        left = [" ".join(w for w in block.split() if next(place) not in gone) for block in blocks]
+        expected[i] = article or "\n\n".join(x for x in left if x)
+    rows = [(i, f"http://{host}/{i}", "".join(f"<p>{b}</p>" for b in blocks) + (f"<article>{a}</article>" if a else "")) for i, host, blocks, a in pages]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.page_id: r.main_text for r in got} == expected
+
+
 @pytest.mark.parametrize("html, blocks", [
     ('<article><p class="notice">a<p>b<p>c</article>', ["b", "c"]),
     ('<article><ul><li class="ad">a<ul><li>x</ul><li>b</ul><p>c</article>', ["b", "c"]),
