@@ -144,3 +144,9 @@ def test_running_pulse_shows_all_that_has_arrived(spark, sf0001):
             assert_same_rows(shown, [tuple(r) for r in expected.collect()])
     finally:
         query.stop()
+
+
+def test_a_filtered_message_is_parsed_once(spark, sf0001):
+    decoded = decode_feed(spark.read.parquet(f"{sf0001}/review_feed.parquet"))
+    plan = decoded.where("event_time IS NOT NULL AND text != ''")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
