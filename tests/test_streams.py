@@ -13,7 +13,7 @@ from gapmap.plans import pulse as pulse_plan
 from gapmap.plans.sentiment import scored_reviews, sliding_venue_sentiment, stay_monthly_baseline
 from gapmap.functions.sentiment import add_sentiment
 from gapmap.sources.messages import FEED_SCHEMA, decode_feed, read_feed_stream
-from gapmap.streaming.pulse import current_rows, pulse, run_to_table, sliding_sentiment
+from gapmap.streaming.pulse import current_rows, daily_sentiment, pulse, run_to_table, sliding_sentiment
 from support import assert_same_rows
 
 
@@ -150,3 +150,10 @@ def test_a_filtered_message_is_parsed_once(spark, sf0001):
     decoded = decode_feed(spark.read.parquet(f"{sf0001}/review_feed.parquet"))
     plan = decoded.where("event_time IS NOT NULL AND text != ''")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 1
+
+
+def test_day_totals_parse_each_message_once(spark, sf0001):
+    feed = spark.read.parquet(f"{sf0001}/review_feed.parquet")
+    for spread_over in (None, 3):
+        plan = daily_sentiment(decode_feed(feed), spread_over=spread_over)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1
