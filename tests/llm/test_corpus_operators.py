@@ -5,13 +5,15 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from llm import line_dedup, near_duplicates, quality
+from llm import blocks, language_model, line_dedup, near_duplicates, quality
 from llm.components import connected_components
 from llm.decontamination import find_benchmark_passages
 from llm.language_model import score_texts
@@ -98,6 +100,29 @@ def test_scores_follow_the_smoothed_counts(docs, texts, order):
         assert r.n_known == sum(seen[w,] > 0 for w in words)
 
 
+def test_counting_a_block_takes_little_memory():
+    """Six workers share an executor, so a block's n-grams must not take many times the size of its text."""
+    rng = np.random.default_rng(3)  # invented texts of random numbers as words
+    texts = pa.array([" ".join(map(str, rng.integers(10_000, 99_999, 1000))) for _ in range(700)])
+    row = {"text": texts, "key": pa.StructArray.from_arrays([pa.array(range(700)), pa.array([i % 7 > 0 for i in range(700)])], ["key", "learn"])}
+    tracemalloc.start()
+    try:
+        keys, counts = language_model._counted(row, 3)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 17 * texts.nbytes
+    assert counts.sum() == 600 * (1001 + 1000 + 999) and (keys[1:] > keys[:-1]).all()
+
+
+@pytest.mark.parametrize("most", [0, 1, 255, 256, 70_000, 2**40, 2**64 - 1])
+def test_small_numbers_are_sent_in_few_bytes(most):
+    numbers = np.array([0, most, most // 2, 0], np.uint64)
+    data = blocks.pack_small(numbers)
+    assert blocks.unpack_small(data, np.uint64).tolist() == numbers.tolist()
+    assert len(data) == 1 + 4 * max(1, -(-most.bit_length() // 8))
+
+
 def test_chances_after_a_word_add_up_to_one():
     one, two, weight = Counter("aabbbc"), Counter({"ab": 2, "bb": 1}), 5
     total = sum(one.values()) + len(one) + 1
