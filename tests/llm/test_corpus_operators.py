@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from llm import blocks, language_model, line_dedup, near_duplicates, quality
+from llm import blocks, language_model, line_dedup, near_duplicates, quality, repeated_passages
 from llm.components import connected_components
 from llm.decontamination import find_benchmark_passages
 from llm.language_model import score_texts
@@ -23,6 +23,7 @@ from llm.queries import tokenizer_file
 from llm.repeated_passages import remove_repeated_passages
 from llm.secrets import RULES, find_secrets, trigram_query
 from llm.url_trust import UrlRule, judge_urls
+from llm.words import find_words, window_hashes
 
 SPACED = re.compile("[^\x20\x09-\x0D]+")
 
@@ -395,6 +396,16 @@ def test_clusters_that_share_a_band_are_all_linked(spark, block_lines, monkeypat
     assert {r.node: r.component for r in connected_components(links).collect()} == {i: i - i % 3 for i in range(60)}
 
 
+def test_only_words_of_suspect_windows_are_hashed_again(monkeypatch):
+    words = find_words(pa.array([" ".join(str(i * i) for i in range(300)), None, "a b", " ".join(map(str, range(90)))]))
+    start = np.array([3, 4, 5, 200, 310])
+    expected = window_hashes(words.hashes(2), 35, 11)[start].astype(np.uint32)
+    hashed, span_hashes = [], repeated_passages.span_hashes
+    monkeypatch.setattr(repeated_passages, "span_hashes", lambda data, start, *args: hashed.append(len(start)) or span_hashes(data, start, *args))
+    assert repeated_passages.second_hashes(words, start, 35).tolist() == expected.tolist()
+    assert hashed == [37 + 35 + 35]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")
